@@ -68,7 +68,7 @@ def workplace_duplicate_location_removal(spark: SparkSession, base_dir: str) ->
         parse_compact_date("import_date").alias("import_date"),
         blank_to_null("location_id").alias("location_id"),
     )
-    return workplace.remove_duplicate_locations(typed)
+    return workplace.remove_duplicate_locations(typed).select("establishment_id", "import_date", "location_id")
 
 
 def workplace_purge_split(spark: SparkSession, base_dir: str) -> DataFrame:
