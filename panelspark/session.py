@@ -11,6 +11,7 @@ matter for correctness and scale:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -35,13 +36,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint).
 
-    Falls back to the plan itself when no checkpoint folder is configured,
-    so that library calls keep working in sessions that did not set one.
+    A stage that is read several times (self-joins with its own aggregates)
+    is computed once, and a lost executor only recomputes from the
+    checkpoint.  Without a configured folder the frame is persisted to
+    memory and disk instead, which avoids the recomputation but keeps the
+    lineage.
     """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if folder is None:
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
