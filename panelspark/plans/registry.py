@@ -342,3 +342,49 @@ def provider_name_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return deltas.select(
         "location_id", parse_compact_date("import_date").alias("import_date"), "provider_id"
     ).join(latest, "provider_id", "left").select("location_id", "import_date", "provider_id", "provider_name", "brand_id")
+
+
+def registry_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly panel of registered social-care places, cleaned.
+
+    Full snapshots of registered social-care places with repaired
+    registration dates, care-home flag, beds and services filled over time,
+    primary service and specialism classes, matched geography and the
+    provider's latest name.
+    """
+    from panelspark.plans.postcodes import postcode_match
+
+    deltas = reg.read_registry_deltas(spark, base_dir)
+    snaps = full_snapshots(
+        deltas,
+        ["provider_id", "registration_status", "location_type", "registration_date", "care_home",
+         "number_of_beds", "services", "specialisms", "postal_code", "local_authority", "dormancy"],
+    ).where((F.col("registration_status") == "Registered") & (F.col("location_type") == "Social Care Org"))
+    history = (
+        deltas.select("location_id", parse_compact_date("import_date").alias("_d"),
+                      parse_compact_date("registration_date").alias("_r"))
+        .withColumn("_first", F.min("_d").over(Window.partitionBy("location_id")))
+        .groupBy("location_id")
+        .agg(F.min("_first").alias("_first"), F.min(F.when(F.col("_r") <= F.col("_first"), F.col("_r"))).alias("_min_valid"))
+    )
+    own = parse_compact_date("registration_date")
+    staged = snaps.join(history, "location_id", "left").withColumn(
+        "imputed_registration_date", F.coalesce(F.when(own <= F.col("_first"), own), F.col("_min_valid"), F.col("_first"))
+    ).withColumn("services_offered", reg.service_names()).withColumn(
+        "_names", F.transform("specialisms", lambda s: s["name"])
+    )
+    staged = fill_over_time(staged, "location_id", "snapshot_date", ["care_home", "number_of_beds", "services_offered"])
+    staged = staged.withColumn("primary_service_type", primary_service("services_offered")).select(
+        "*", *specialism_columns("_names")
+    )
+    geography = postcode_match(spark, base_dir).select(
+        "location_id", F.col("import_date").alias("source_import_date"), "postcode_cleaned", "local_authority",
+        "region", "icb_code", "match_stage",
+    ).withColumnRenamed("local_authority", "matched_local_authority")
+    names = provider_name_join(spark, base_dir).select("provider_id", "provider_name", "brand_id").dropDuplicates(["provider_id"])
+    return staged.join(geography, ["location_id", "source_import_date"], "left").join(names, "provider_id", "left").select(
+        "location_id", "snapshot_date", "source_import_date", "provider_id", "provider_name", "brand_id",
+        "imputed_registration_date", "care_home", "number_of_beds", "services_offered", "primary_service_type",
+        "specialism_dementia", "specialism_learning_disabilities", "specialism_mental_health",
+        "postcode_cleaned", "matched_local_authority", "region", "icb_code", "match_stage", "dormancy",
+    )
