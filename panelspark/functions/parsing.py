@@ -22,9 +22,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters treated as surrounding white space.
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def trimmed(c: str | Column) -> Column:
     """Trim surrounding white space (spaces, tabs and line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: str | Column) -> Column:

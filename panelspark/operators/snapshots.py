@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.operators.asof import align_dates
+
 
 def index_dates(dates: DataFrame, date_col: str, idx_col: str = "_idx") -> DataFrame:
     """Number the distinct dates 1..n in ascending order.
@@ -36,20 +38,25 @@ def deltas_to_snapshots(
     delta_date: str,
     snapshot_col: str = "snapshot_date",
     snapshot_dates: DataFrame | None = None,
+    delta_dates: DataFrame | None = None,
 ) -> DataFrame:
     """Full snapshots from deltas holding at most one row per (key, date).
 
-    ``snapshot_dates`` defaults to the distinct ``delta_date`` values.  The
-    output keeps every delta column and adds ``snapshot_col``.
+    ``snapshot_dates`` is a one-column frame of dates, by default the
+    distinct ``delta_date`` values.  Pass a cheap source for it (such as the
+    raw date column of the delta files) so that the dates do not re-run the
+    de-duplication that produced ``deltas``; ``delta_dates`` likewise
+    supplies the delta dates (column named ``delta_date``).  The output keeps
+    every delta column and adds ``snapshot_col``.
     """
     if snapshot_dates is None:
         snapshot_dates = deltas.select(delta_date)
+    if delta_dates is None:
+        delta_dates = deltas.select(delta_date)
     idx = index_dates(snapshot_dates.select(F.col(snapshot_dates.columns[0]).alias("_sd")), "_sd")
     last_idx = idx.agg(F.max("_idx").alias("_last"))
     # Index of each delta date: the latest snapshot date on or before it.
-    from panelspark.operators.asof import align_dates
-
-    start = align_dates(deltas, delta_date, idx, "_sd", "_start_date").join(
+    start = align_dates(delta_dates, delta_date, idx, "_sd", "_start_date").join(
         idx.withColumnRenamed("_sd", "_start_date").withColumnRenamed("_idx", "_start"),
         "_start_date",
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.parsing import blank_to_null, parse_compact_date, to_int
+from panelspark.functions.parsing import ISO_DATE, blank_to_null, month_start, parse_compact_date, parse_date, to_int
 from panelspark.operators.asof import align_dates
 from panelspark.plans.registry import full_snapshots
 from panelspark.sources import registry as reg
@@ -68,14 +68,35 @@ def workplace_for_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def register_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshot dates of the register: a one-column scan of the deltas."""
+    return reg.read_registry_deltas(spark, base_dir).select(parse_compact_date("import_date").alias("snapshot_date"))
+
+
+def workplace_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return workplace.read_workplace_returns(spark, base_dir).select(
+        parse_compact_date("import_date").alias("workplace_date")
+    )
+
+
+def tracker_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = tracker.read_tracker_returns(spark, base_dir)
+    return raw.select(month_start(parse_date("report_date", ISO_DATE)).alias("tracker_month"))
+
+
 def enrich_panel(spark: SparkSession, base_dir: str, panel: DataFrame) -> DataFrame:
-    """Add the aligned workplace and tracker figures to panel rows."""
+    """Add the aligned workplace and tracker figures to panel rows.
+
+    The date alignment runs on the distinct dates of the raw files (cheap
+    column scans); the figures then join on (place, aligned date).
+    """
     wp = workplace_for_panel(spark, base_dir)
     trk = tracker.clean_tracker(tracker.read_tracker_returns(spark, base_dir)).select(
         "location_id", F.col("report_month").alias("tracker_month"), F.col("total_employed").alias("tracker_total_employed")
     )
-    wp_dates = align_dates(panel, "snapshot_date", wp, "workplace_date", "workplace_date")
-    trk_dates = align_dates(panel, "snapshot_date", trk, "tracker_month", "tracker_month")
+    dates = register_dates(spark, base_dir)
+    wp_dates = align_dates(dates, "snapshot_date", workplace_dates(spark, base_dir), "workplace_date", "workplace_date")
+    trk_dates = align_dates(dates, "snapshot_date", tracker_months(spark, base_dir), "tracker_month", "tracker_month")
     return (
         panel.join(F.broadcast(wp_dates), "snapshot_date", "left")
         .join(F.broadcast(trk_dates), "snapshot_date", "left")
@@ -125,7 +146,7 @@ def coverage_merge(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("location_id", "aligned_date")
         .agg(F.count_distinct("establishment_id").alias("accounts"))
     )
-    dates = align_dates(snaps, "snapshot_date", wp, "aligned_date", "aligned_date")
+    dates = align_dates(register_dates(spark, base_dir), "snapshot_date", wp, "aligned_date", "aligned_date")
     return (
         snaps.join(F.broadcast(dates), "snapshot_date", "left")
         .join(accounts, ["location_id", "aligned_date"], "left")

@@ -55,7 +55,10 @@ def full_snapshots(deltas: DataFrame, columns: Sequence[str]) -> DataFrame:
         ["last_updated"],
     )
     typed = one.withColumn("source_import_date", parse_compact_date("import_date")).drop("import_date")
-    return deltas_to_snapshots(typed, "location_id", "source_import_date")
+    # Dates straight from the delta files: a one-column scan, not a re-run of
+    # the de-duplication above.
+    dates = deltas.select(parse_compact_date("import_date").alias("source_import_date"))
+    return deltas_to_snapshots(typed, "location_id", "source_import_date", snapshot_dates=dates, delta_dates=dates)
 
 
 def registry_full_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,7 +91,10 @@ def provider_full_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
         ["provider_id", "import_date"],
         [F.col("provider_name")],
     ).withColumn("source_import_date", parse_compact_date("import_date"))
-    snaps = deltas_to_snapshots(one.drop("import_date"), "provider_id", "source_import_date")
+    dates = deltas.select(parse_compact_date("import_date").alias("source_import_date"))
+    snaps = deltas_to_snapshots(
+        one.drop("import_date"), "provider_id", "source_import_date", snapshot_dates=dates, delta_dates=dates
+    )
     return snaps.select(
         "snapshot_date",
         "provider_id",
