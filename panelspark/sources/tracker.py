@@ -43,7 +43,7 @@ def ingest_tracker(raw: DataFrame) -> DataFrame:
         *[to_int(c).alias(c) for c in COUNT_COLUMNS if c in raw.columns],
         "submitted_at",
     )
-    return typed.withColumn("total_employed", total_of(STAFF_COLUMNS))
+    return typed.select(*typed.columns[:-1], total_of(STAFF_COLUMNS).alias("total_employed"), "submitted_at")
 
 
 def clean_tracker(raw: DataFrame) -> DataFrame:

@@ -134,7 +134,11 @@ def purge_split(workplace: DataFrame, months: int = 24) -> DataFrame:
     calendar months of the export date.
     """
     org = workplace.groupBy("organisation_id", "import_date").agg(F.max("last_updated").alias("org_last_updated"))
-    joined = workplace.join(org, ["organisation_id", "import_date"], "left")
+    org = org.select(F.col("organisation_id").alias("_org"), F.col("import_date").alias("_imp"), "org_last_updated")
+    # Accounts without an organisation form one group per export, as in a
+    # grouped window; the join is null-safe for that reason.
+    cond = F.col("organisation_id").eqNullSafe(F.col("_org")) & F.col("import_date").eqNullSafe(F.col("_imp"))
+    joined = workplace.join(org, cond, "left").drop("_org", "_imp")
     purge = F.when(F.col("is_parent") == F.lit(True), F.col("org_last_updated")).otherwise(F.col("last_updated"))
     return (
         joined.withColumn("purge_date", purge)

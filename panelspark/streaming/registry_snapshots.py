@@ -1,9 +1,10 @@
 """Full register snapshots kept current as monthly delta files arrive.
 
-Each micro-batch holds one or more whole delta months.  For every month not
-yet in the manifest, in date order, the snapshot is the previous month's
-snapshot updated with the month's deltas (latest ``last_updated`` per place)
-and is written as its own partition; the month is then recorded in the
+Each micro-batch holds one or more whole delta months.  The months not yet
+in the manifest are built together: the last written snapshot before them
+plus the batch's deltas (latest ``last_updated`` per place and month) are
+expanded to one snapshot per new month, written as one partition per month
+(dynamic partition overwrite), and the months are then recorded in the
 manifest.  A month already in the manifest is skipped, so a replayed or
 re-delivered month changes nothing.  A crash between writing a partition and
 recording it leaves the month unrecorded; it is rewritten on restart.
@@ -18,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from panelspark.functions.parsing import parse_compact_date
 from panelspark.operators.dedupe import latest_by
+from panelspark.operators.snapshots import deltas_to_snapshots
 from panelspark.sources.registry import REGISTRY_DELTA_SCHEMA
 
 STATE_COLUMNS = ["location_id", "source_import_date", "registration_status", "last_updated"]
@@ -45,26 +47,39 @@ def _process_batch(output_dir: str, manifest_dir: str):
             ["location_id", "import_date"],
             ["last_updated"],
         ).withColumn("source_import_date", parse_compact_date("import_date"))
-        deltas = deltas.persist()
         # The months of one batch: bounded by the number of files per trigger.
-        months = sorted(r["source_import_date"] for r in deltas.select("source_import_date").distinct().collect())
+        months = sorted(
+            r["source_import_date"]
+            for r in batch.select(parse_compact_date("import_date").alias("source_import_date")).distinct().collect()
+            if r["source_import_date"] is not None
+        )
         done = _done_months(spark, manifest_dir)
-        for month in months:
-            if month in done:
-                continue
-            earlier = [m for m in done if m < month]
-            new_rows = deltas.where(F.col("source_import_date") == F.lit(month)).select(*STATE_COLUMNS)
-            if earlier:
-                previous = spark.read.parquet(f"{output_dir}/snapshot_date={max(earlier).isoformat()}").select(
-                    *STATE_COLUMNS
-                )
-                state = previous.join(new_rows.select("location_id"), "location_id", "left_anti").unionByName(new_rows)
-            else:
-                state = new_rows
-            state.write.mode("overwrite").parquet(f"{output_dir}/snapshot_date={month.isoformat()}")
-            spark.createDataFrame([(month,)], "snapshot_date date").write.mode("append").parquet(manifest_dir)
-            done.add(month)
-        deltas.unpersist()
+        new_months = [m for m in months if m not in done]
+        if not new_months:
+            return
+        first = new_months[0]
+        new_rows = deltas.where(F.col("source_import_date").isin(new_months)).select(*STATE_COLUMNS)
+        earlier = [m for m in done if m < first]
+        if earlier:
+            previous = spark.read.parquet(f"{output_dir}/snapshot_date={max(earlier).isoformat()}").select(*STATE_COLUMNS)
+            rows = previous.unionByName(new_rows)
+        else:
+            rows = new_rows
+        # Earlier states enter at the first new month; a delta of that month
+        # for the same place replaces them (its source date is later).
+        staged = rows.withColumn("_eff", F.greatest(F.col("source_import_date"), F.lit(first)))
+        staged = latest_by(staged, ["location_id", "_eff"], ["source_import_date"])
+        month_frame = spark.createDataFrame([(m,) for m in new_months], "snapshot_date date")
+        snaps = deltas_to_snapshots(
+            staged, "location_id", "_eff", snapshot_dates=month_frame, delta_dates=staged.select("_eff")
+        ).drop("_eff")
+        (
+            snaps.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot_date")
+            .parquet(output_dir)
+        )
+        month_frame.write.mode("append").parquet(manifest_dir)
 
     return handle
 
