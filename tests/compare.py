@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -21,6 +22,8 @@ def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, int) and not isinstance(v, bool):
