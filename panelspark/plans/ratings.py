@@ -63,7 +63,9 @@ def flatten_historic(rows: DataFrame) -> DataFrame:
         F.col("_h.overall_rating").alias("overall_rating"),
         *[by_name(n).alias(c) for c, n in KEY_QUESTIONS],
     )
-    return flat.dropDuplicates(["location_id", "rating_date", "overall_rating"])
+    # Identical elements collapse; two different elements sharing a date and
+    # overall rating are both kept.
+    return flat.dropDuplicates()
 
 
 def flatten_current_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
