@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.operators.joins import anti_join_present_keys
+
 
 def latest_by(
     df: DataFrame,
@@ -43,9 +45,9 @@ def latest_by(
 def drop_claimed_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove every row whose non-null key occurs more than once.
 
-    Rows with a null in any key column are always kept.  The count per key is
-    a partial aggregate followed by a join back on the key, so no group is
-    ever materialised as a list.
+    Rows with a null in any key column are always kept and bypass the join.
+    The count per key is a partial aggregate followed by an anti join on the
+    key, so no group is ever materialised as a list.
     """
     keys = list(keys)
     not_null = F.lit(True)
@@ -58,4 +60,4 @@ def drop_claimed_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(F.col("count") > 1)
         .select(*keys)
     )
-    return df.join(claimed, on=keys, how="left_anti")
+    return anti_join_present_keys(df, claimed, keys)

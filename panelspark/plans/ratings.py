@@ -134,7 +134,12 @@ def benchmark_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
         blank_to_null("location_id").alias("location_id"),
     )
     latest = wp.agg(F.max("_d").alias("_d"))
-    accounts = wp.join(F.broadcast(latest), "_d").select("location_id", "establishment_id").distinct()
+    accounts = (
+        wp.join(F.broadcast(latest), "_d")
+        .where(F.col("location_id").isNotNull())
+        .select("location_id", "establishment_id")
+        .distinct()
+    )
     return flagged.join(accounts, "location_id", "left").select(
         "location_id", "establishment_id", "rating_date", "overall_rating", "good_and_outstanding"
     )
