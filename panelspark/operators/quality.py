@@ -54,3 +54,82 @@ def write_and_check(report_df: DataFrame, out_path: str) -> None:
     failed = [r["rule"] for r in written.where(~F.col("passed")).select("rule").collect()]
     if failed:
         raise RuleFailure(f"data-quality rules failed: {', '.join(sorted(failed))}")
+
+
+def _rule_predicates(df: DataFrame, kind: str, arg) -> dict[str, Column]:
+    """Failing-row predicates of one configured rule kind."""
+    if kind == "complete":
+        return {f"{c}_complete": F.col(c).isNull() for c in arg}
+    if kind == "in_set":
+        out = {}
+        for c, spec in arg.items():
+            values, allow_null = (spec, False) if not isinstance(spec, tuple) else spec
+            pred = ~F.col(c).isin(*values)
+            out[f"{c}_in_set"] = F.coalesce(pred, F.lit(not allow_null))
+        return out
+    if kind == "min":
+        return {f"{c}_min": F.col(c) < v for c, v in arg.items()}
+    if kind == "max":
+        return {f"{c}_max": F.col(c) > v for c, v in arg.items()}
+    if kind == "expression":
+        return {name: ~F.coalesce(F.expr(sql), F.lit(False)) for name, sql in arg.items()}
+    raise ValueError(f"unknown rule kind: {kind}")
+
+
+def run_rules(df: DataFrame, rules: Mapping[str, object], expected_rows: int | None = None) -> DataFrame:
+    """Evaluate a rule dictionary in one pass and return the report.
+
+    Kinds: ``complete`` (columns without nulls), ``unique`` (key columns),
+    ``in_set`` (column -> allowed values, or (values, allow_null)), ``min`` /
+    ``max`` (nulls pass), ``expression`` (name -> SQL that must hold),
+    ``row_count`` (expected rows), ``types`` (column -> Spark type string),
+    ``distinct_max`` (column -> maximum distinct values).  An unknown kind
+    raises ``ValueError``.
+    """
+    row_rules: dict[str, Column] = {}
+    parts = []
+    for kind, arg in rules.items():
+        if kind in ("complete", "in_set", "min", "max", "expression"):
+            row_rules.update(_rule_predicates(df, kind, arg))
+        elif kind == "unique":
+            parts.append(duplicate_key_rows(df, list(arg), rule="key_unique"))
+        elif kind == "row_count":
+            parts.append(
+                df.agg(F.abs(F.count(F.lit(1)) - F.lit(int(arg))).alias("failing_rows")).select(
+                    F.lit("row_count").alias("rule"), "failing_rows"
+                )
+            )
+        elif kind == "types":
+            actual = dict(df.dtypes)
+            bad = [c for c, t in arg.items() if actual.get(c) != t]
+            parts.append(
+                df.sparkSession.createDataFrame([("types", len(bad))], "rule string, failing_rows bigint")
+            )
+        elif kind == "distinct_max":
+            for c, limit in arg.items():
+                parts.append(
+                    df.agg(F.greatest(F.count_distinct(c) - F.lit(int(limit)), F.lit(0)).alias("failing_rows")).select(
+                        F.lit(f"{c}_distinct_max").alias("rule"), "failing_rows"
+                    )
+                )
+        else:
+            raise ValueError(f"unknown rule kind: {kind}")
+    if row_rules:
+        parts.insert(0, count_failures(df, row_rules))
+    if expected_rows is not None:
+        parts.append(
+            df.agg(F.abs(F.count(F.lit(1)) - F.lit(int(expected_rows))).alias("failing_rows")).select(
+                F.lit("expected_rows").alias("rule"), "failing_rows"
+            )
+        )
+    return report(*parts)
+
+
+def relative_difference_rows(actual: DataFrame, expected: DataFrame, keys, column: str, tolerance: float = 1e-5) -> DataFrame:
+    """Rows whose ``column`` differs from the expected value by more than a relative tolerance."""
+    joined = actual.select(*keys, F.col(column).alias("_a")).join(
+        expected.select(*keys, F.col(column).alias("_e")), list(keys), "full_outer"
+    )
+    off = F.abs(F.col("_a") - F.col("_e")) > tolerance * F.greatest(F.abs("_e"), F.lit(1e-12))
+    missing = F.col("_a").isNull() != F.col("_e").isNull()
+    return joined.where(off | missing)

@@ -182,3 +182,28 @@ def test_trendline_chains_rates(spark):
     got = {r.t: r.trendline for r in rate_of_change_trendline(df, "e", ["c"], "t", "v", 95).collect()}
     assert got[D(2020, 1, 1)] == 1.0
     assert math.isclose(got[D(2020, 6, 1)], 2.0) and math.isclose(got[D(2020, 12, 1)], 1.0)
+
+
+def test_rule_dictionary_report(spark):
+    import pytest
+
+    from panelspark.operators.quality import run_rules
+
+    df = spark.createDataFrame([(1, "Y", 5), (2, None, 0), (2, "Q", 3)], "k int, c string, n int")
+    rules = {
+        "complete": ["c"],
+        "unique": ["k"],
+        "in_set": {"c": (["Y", "N"], True)},
+        "min": {"n": 1},
+        "expression": {"n_small": "n < 10"},
+        "row_count": 3,
+        "types": {"k": "int", "n": "bigint"},
+        "distinct_max": {"c": 1},
+    }
+    got = {r.rule: r.failing_rows for r in run_rules(df, rules).collect()}
+    assert got == {
+        "c_complete": 1, "key_unique": 2, "c_in_set": 1, "n_min": 1, "n_small": 0,
+        "row_count": 0, "types": 1, "c_distinct_max": 1,
+    }
+    with pytest.raises(ValueError):
+        run_rules(df, {"no_such_rule": 1})
