@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.parsing import trimmed
-from panelspark.operators.quality import count_failures, duplicate_key_rows, report, write_and_check
+from panelspark.operators.quality import count_failures, duplicate_key_rows, report, run_rules, write_and_check
 from panelspark.plans.panel import merge_panel, register_snapshots, registered_places
 from panelspark.sources.tables import read_table
 from panelspark.sources.worker import EMPLOYMENT_STATUSES, UNKNOWN_ROLE, read_worker_records
@@ -63,3 +63,56 @@ def validate_worker_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_validate_worker_records(spark: SparkSession, base_dir: str, out_path: str) -> None:
     write_and_check(validate_worker_records(spark, base_dir), out_path)
+
+
+def validate_registry_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules of the full register snapshots: unique keys, required columns, status set."""
+    from panelspark.plans.registry import registry_full_snapshots
+
+    snaps = registry_full_snapshots(spark, base_dir)
+    return run_rules(
+        snaps,
+        {
+            "unique": ["snapshot_date", "location_id"],
+            "complete": ["snapshot_date", "location_id", "registration_status"],
+            "in_set": {"registration_status": ["Registered", "Deregistered"], "care_home": (["Y", "N"], True)},
+            "expression": {"source_not_after_snapshot": "source_import_date <= snapshot_date"},
+        },
+    )
+
+
+def validate_clean_tracker(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules of the cleaned tracker: one row per place and month, bounded counts."""
+    from panelspark.plans.ingest import clean_tracker
+
+    clean = clean_tracker(spark, base_dir)
+    counts = ["nurses_employed", "care_workers_employed", "non_care_workers_employed", "agency_staff", "service_users"]
+    return run_rules(
+        clean,
+        {
+            "unique": ["location_id", "report_month"],
+            "complete": ["location_id", "report_month", "tracker_kind"],
+            "min": {c: 0 for c in counts},
+            "max": {c: 1000 for c in counts},
+            "expression": {
+                "total_is_sum": "total_employed is null or "
+                "total_employed = nurses_employed + care_workers_employed + non_care_workers_employed"
+            },
+        },
+    )
+
+
+def validate_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules of the filled-posts estimates: keys, positive estimates, known sources."""
+    from panelspark.plans.estimates import ESTIMATE_PRIORITY, estimate_filled_posts
+
+    est = estimate_filled_posts(spark, base_dir)
+    return run_rules(
+        est,
+        {
+            "unique": ["location_id", "snapshot_date"],
+            "min": {"estimate_filled_posts": 0},
+            "in_set": {"estimate_source": ([label for _, label in ESTIMATE_PRIORITY], True)},
+            "expression": {"source_when_estimate": "(estimate_filled_posts is null) = (estimate_source is null)"},
+        },
+    )
