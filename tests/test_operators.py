@@ -184,6 +184,22 @@ def test_trendline_chains_rates(spark):
     assert math.isclose(got[D(2020, 6, 1)], 2.0) and math.isclose(got[D(2020, 12, 1)], 1.0)
 
 
+def test_trendline_cleaning_drops_extreme_changes(spark):
+    rows = [Row(e=f"p{i}", c="x", t=D(2020, 1, 1), v=20.0) for i in range(100)]
+    rows += [Row(e=f"p{i}", c="x", t=D(2020, 2, 1), v=21.0) for i in range(100)]
+    rows += [Row(e="jump", c="x", t=D(2020, 1, 1), v=20.0), Row(e="jump", c="x", t=D(2020, 2, 1), v=2000.0)]
+    # Small places change freely: 2 -> 9 is kept though its ratio is extreme.
+    rows += [Row(e="small", c="x", t=D(2020, 1, 1), v=2.0), Row(e="small", c="x", t=D(2020, 2, 1), v=9.0)]
+    df = spark.createDataFrame(rows)
+    raw = {r.t: r.trendline for r in rate_of_change_trendline(df, "e", ["c"], "t", "v", 95).collect()}
+    cleaned = {
+        r.t: r.trendline
+        for r in rate_of_change_trendline(df, "e", ["c"], "t", "v", 95, clean_where=F.col("c") == "x").collect()
+    }
+    assert math.isclose(raw[D(2020, 2, 1)], (100 * 21 + 2000 + 9) / (101 * 20 + 2))
+    assert math.isclose(cleaned[D(2020, 2, 1)], (100 * 21 + 9) / (100 * 20 + 2))
+
+
 def test_rule_dictionary_report(spark):
     import pytest
 
