@@ -3,7 +3,8 @@
 Each micro-batch holds one or more whole delta months.  The months not yet
 in the manifest are built together: the last written snapshot before them
 plus the batch's deltas (latest ``last_updated`` per place and month) are
-expanded to one snapshot per new month, written as one partition per month
+expanded to the new months each row is current in (one aggregate, one
+shuffle), written as one partition per month
 (dynamic partition overwrite), and the months are then recorded in the
 manifest.  A month already in the manifest is skipped, so a replayed or
 re-delivered month changes nothing.  A crash between writing a partition and
@@ -19,7 +20,6 @@ from pyspark.sql.utils import AnalysisException
 
 from panelspark.functions.parsing import parse_compact_date
 from panelspark.operators.dedupe import latest_by
-from panelspark.operators.snapshots import deltas_to_snapshots
 from panelspark.sources.registry import REGISTRY_DELTA_SCHEMA
 
 STATE_COLUMNS = ["location_id", "source_import_date", "registration_status", "last_updated"]
@@ -41,49 +41,64 @@ def _done_months(spark: SparkSession, manifest_dir: str) -> set:
 
 def _process_batch(output_dir: str, manifest_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        deltas = latest_by(
-            batch.select("location_id", "import_date", "last_updated", "registration_status"),
-            ["location_id", "import_date"],
-            ["last_updated"],
-        ).withColumn("source_import_date", parse_compact_date("import_date"))
-        # The months of one batch: bounded by the number of files per trigger.
-        months = sorted(
-            r["source_import_date"]
-            for r in batch.select(parse_compact_date("import_date").alias("source_import_date")).distinct().collect()
-            if r["source_import_date"] is not None
-        )
-        done = _done_months(spark, manifest_dir)
-        new_months = [m for m in months if m not in done]
-        if not new_months:
-            return
-        first = new_months[0]
-        new_rows = deltas.where(F.col("source_import_date").isin(new_months)).select(*STATE_COLUMNS)
-        earlier = [m for m in done if m < first]
-        if earlier:
-            previous = spark.read.parquet(f"{output_dir}/snapshot_date={max(earlier).isoformat()}").select(*STATE_COLUMNS)
-            rows = previous.unionByName(new_rows)
-        else:
-            rows = new_rows
-        # Earlier states enter at the first new month; a delta of that month
-        # for the same place replaces them (its source date is later).
-        staged = rows.withColumn("_eff", F.greatest(F.col("source_import_date"), F.lit(first)))
-        staged = latest_by(staged, ["location_id", "_eff"], ["source_import_date"])
-        month_frame = spark.createDataFrame([(m,) for m in new_months], "snapshot_date date")
-        snaps = deltas_to_snapshots(
-            staged, "location_id", "_eff", snapshot_dates=month_frame, delta_dates=staged.select("_eff")
-        ).drop("_eff")
-        (
-            snaps.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date")
-            .parquet(output_dir)
-        )
-        month_frame.write.mode("append").parquet(manifest_dir)
+        # The batch is read for its months and for its rows: keep the few
+        # columns once instead of re-reading its files for each.
+        batch = batch.select("location_id", "import_date", "last_updated", "registration_status").persist()
+        try:
+            _write_new_months(batch, output_dir, manifest_dir)
+        finally:
+            batch.unpersist()
 
     return handle
 
 
+def _write_new_months(batch: DataFrame, output_dir: str, manifest_dir: str) -> None:
+    spark = batch.sparkSession
+    deltas = latest_by(
+        batch,
+        ["location_id", "import_date"],
+        ["last_updated"],
+    ).withColumn("source_import_date", parse_compact_date("import_date"))
+    # The months of one batch: bounded by the number of files per trigger.
+    months = sorted(
+        r["source_import_date"]
+        for r in batch.select(parse_compact_date("import_date").alias("source_import_date")).distinct().collect()
+        if r["source_import_date"] is not None
+    )
+    done = _done_months(spark, manifest_dir)
+    new_months = [m for m in months if m not in done]
+    if not new_months:
+        return
+    first = new_months[0]
+    new_rows = deltas.where(F.col("source_import_date").isin(new_months)).select(*STATE_COLUMNS)
+    earlier = [m for m in done if m < first]
+    if earlier:
+        previous = spark.read.parquet(f"{output_dir}/snapshot_date={max(earlier).isoformat()}").select(*STATE_COLUMNS)
+        rows = previous.unionByName(new_rows)
+    else:
+        rows = new_rows
+    # Each state row is current in every new month on or after its source
+    # month until a later delta of the same place replaces it: expand it to
+    # those months (at most one batch of them) and keep the latest per month.
+    later_months = F.filter(
+        F.array(*[F.lit(m) for m in new_months]), lambda m: m >= F.col("source_import_date")
+    )
+    snaps = latest_by(
+        rows.withColumn("snapshot_date", F.explode(later_months)),
+        ["location_id", "snapshot_date"],
+        ["source_import_date"],
+        columns=[c for c in STATE_COLUMNS if c != "location_id"],
+    )
+    month_frame = spark.createDataFrame([(m,) for m in new_months], "snapshot_date date")
+    (
+        snaps.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .parquet(output_dir)
+    )
+    month_frame.write.mode("append").parquet(manifest_dir)
+
+
 def start_registry_snapshot_stream(
     spark: SparkSession,
     input_dir: str,
