@@ -110,9 +110,11 @@ def null_far_from_median(
     staged = df.join(medians, [*entity_cols, *group_cols], "left").withColumn(
         "_dev", F.abs(F.col(value_col) - F.col(median_out))
     )
+    # One threshold per group; its size depends on the caller's groups, so the
+    # join strategy is left to adaptive execution (broadcast when measured small).
     thresholds = exact_quantile(staged, group_cols, "_dev", q, out="_thr")
     return (
-        staged.join(F.broadcast(thresholds), list(group_cols), "left")
+        staged.join(thresholds, list(group_cols), "left")
         .withColumn(out, F.when(F.col("_dev") <= F.col("_thr"), F.col(value_col)))
         .drop("_dev", "_thr")
     )
