@@ -93,3 +93,58 @@ def test_register_stream_equals_replay_and_survives_restart_and_redelivery(spark
     _frame(spark, again).coalesce(1).write.parquet(f"{paths['input']}/20200201-again")
     run_stream()
     assert _result(spark, paths["snapshots"]) == expected
+
+
+# (location_id, report_date, care_workers_employed, submitted_at).  Odd rows: a
+# late submission for an old month, a missing submission time, a count that
+# is not a number, and two reports of one place within the same month.
+TRACKER_ROWS = [
+    ("p", "2021-01-10", "5", T(2021, 1, 11)),
+    ("p", "2021-01-20", "6", T(2021, 1, 21)),
+    ("p", "2021-02-10", "7", T(2021, 2, 11)),
+    ("q", "2021-01-05", "x", None),
+    ("q", "2021-01-06", "3", T(2021, 1, 7)),
+    ("p", "2021-01-15", "9", T(2021, 6, 1)),
+    ("r", "2021-02-01", None, None),
+]
+
+
+def test_tracker_stream_keeps_latest_submission_in_any_order(spark):
+    from panelspark.streaming import tracker_latest
+    from panelspark.streaming.tracker_latest import TRACKER_SCHEMA
+
+    run = tempfile.mkdtemp(prefix="tracker-stream-")
+    frame = spark.createDataFrame(
+        TRACKER_ROWS, "location_id string, report_date string, care_workers_employed string, submitted_at timestamp_ntz"
+    )
+    frame = frame.select(
+        *[F.col(f.name) if f.name in frame.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in TRACKER_SCHEMA.fields]
+    )
+
+    def run_stream():
+        tracker_latest.start_tracker_stream(
+            spark, f"{run}/input", f"{run}/table", f"{run}/checkpoint", files_per_batch=2
+        ).awaitTermination()
+
+    # Rows in reverse order, one file each; stop part way and resume.
+    order = list(reversed(range(len(TRACKER_ROWS))))
+    rows = frame.collect()
+    for i in order[:3]:
+        spark.createDataFrame([rows[i]], frame.schema).coalesce(1).write.parquet(f"{run}/input/{i}")
+    run_stream()
+    for i in order[3:]:
+        spark.createDataFrame([rows[i]], frame.schema).coalesce(1).write.parquet(f"{run}/input/{i}")
+    run_stream()
+
+    def rank(r):
+        return (r[3] is not None, r[3] or T.min)
+
+    expected = {}
+    for r in TRACKER_ROWS:
+        key = (r[0], dt.date.fromisoformat(r[1]).replace(day=1))
+        if key not in expected or rank(r) > rank(expected[key]):
+            expected[key] = r
+    got = tracker_latest.read_latest(spark, f"{run}/table").collect()
+    assert {(g.location_id, g.report_month): (g.care_workers_employed, g.submitted_at) for g in got} == {
+        k: (v[2], v[3]) for k, v in expected.items()
+    }
