@@ -148,3 +148,49 @@ def test_tracker_stream_keeps_latest_submission_in_any_order(spark):
     assert {(g.location_id, g.report_month): (g.care_workers_employed, g.submitted_at) for g in got} == {
         k: (v[2], v[3]) for k, v in expected.items()
     }
+
+
+# (establishment_id, import_date, location_id, total_staff).  Odd rows: an
+# exact repeat, the 999 "unknown" sentinel, a blank register id, and a row
+# that arrives late for an import date already loaded.
+WORKPLACE_ROWS = [
+    (1, "20220101", "1-001", "10"),
+    (1, "20220101", "1-001", "10"),
+    (2, "20220101", " ", "999"),
+    (3, "20220201", "1-003", "4"),
+    (4, "20220301", None, None),
+]
+LATE_WORKPLACE_ROW = (5, "20220101", "1-005", "7")
+
+
+def test_workplace_stream_loads_each_file_once_and_adds_late_rows(spark):
+    from panelspark.sources.workplace import ingest_workplace
+    from panelspark.streaming import workplace_exports
+    from panelspark.streaming.workplace_exports import WORKPLACE_SCHEMA
+
+    def frame(rows):
+        small = spark.createDataFrame(rows, "establishment_id long, import_date string, location_id string, total_staff string")
+        return small.select(
+            *[F.col(f.name) if f.name in small.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in WORKPLACE_SCHEMA.fields]
+        )
+
+    run = tempfile.mkdtemp(prefix="workplace-stream-")
+
+    def run_stream():
+        workplace_exports.start_workplace_stream(
+            spark, f"{run}/input", f"{run}/table", f"{run}/checkpoint", files_per_batch=1
+        ).awaitTermination()
+
+    for d in ("20220301", "20220101", "20220201"):
+        frame([r for r in WORKPLACE_ROWS if r[1] == d]).coalesce(1).write.parquet(f"{run}/input/{d}")
+    run_stream()
+    run_stream()
+    frame([LATE_WORKPLACE_ROW]).coalesce(1).write.parquet(f"{run}/input/late")
+    run_stream()
+
+    got = spark.read.parquet(f"{run}/table").select("establishment_id", F.col("import_date").cast("date"), "location_id", "total_staff")
+    expected = ingest_workplace(frame(WORKPLACE_ROWS + [LATE_WORKPLACE_ROW])).select(*got.columns)
+    assert got.count() == len(WORKPLACE_ROWS) + 1
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    late = got.where("establishment_id = 5").collect()[0]
+    assert late.import_date == dt.date(2022, 1, 1)
