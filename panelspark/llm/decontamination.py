@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.storage import broadcast_if_small
-from panelspark.llm.word_windows import starts, window, window_filter, words_of
+from panelspark.llm.word_windows import starts, window, window_filter, window_hashes, word_hashes, words_of
 from panelspark.sources.tables import read_table
 
 WINDOW_WORDS = 10
+#: Words of a window that the filter looks at.
+FILTER_WORDS = 3
 
 
 def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -37,15 +39,20 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     Null and empty texts have no words and no hits.
     """
     known = item_windows(items, window_words)
-    may_occur = window_filter(known, "words")
     widths = [r[0] for r in known.select(F.size("words")).distinct().collect()]
-
-    def occurrences(width: int):
-        words = F.col("words")
-        found = F.filter(starts(words, width), lambda i: may_occur(window(words, i, width)))
-        return F.transform(found, lambda i: F.struct(i.alias("start"), window(words, i, width).alias("words")))
+    # Few positions begin with the first words of a known window, so only those few windows are built and compared.
+    first = {width: min(width, FILTER_WORDS) for width in widths}
+    known_starts = known.select(F.size("words").alias("width"), "words")
+    tests = {w: window_filter(known_starts.where(F.col("width") == w).select(F.slice("words", 1, n).alias("words")), "words", n) for w, n in first.items()}
 
     split = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words_of(F.col("text")).alias("words"))
+    split = split.withColumn("hashes", word_hashes(F.col("words")))
+    split = split.withColumns({f"starts{n}": window_hashes(F.col("hashes"), n) for n in set(first.values())})
+
+    def occurrences(width: int) -> Column:
+        found = F.filter(starts(F.col("words"), width), lambda i: tests[width](F.get(f"starts{first[width]}", i)))
+        return F.transform(found, lambda i: F.struct(i.alias("start"), window(F.col("words"), i, width).alias("words")))
+
     nothing = F.array().cast("array<struct<start:int,words:array<string>>>")
     found = split.select(
         "doc_id", "row", F.size("words").alias("n_words"), F.explode_outer(reduce(F.concat, map(occurrences, widths), nothing)).alias("w")
