@@ -57,7 +57,7 @@ def window_filter(windows: DataFrame, words_col: str, width: int):
     count = hashed.limit(FILTER_WINDOWS + 1).count()
     if count > FILTER_WINDOWS:
         return lambda hashed: F.lit(True)
-    longs = max(1024, 1 << math.ceil(math.log2(max(1, count) / 2)))
+    longs = max(1024, 1 << math.ceil(math.log2(max(2, count) / 2)))
 
     def places(hashed: Column) -> list[tuple[Column, Column]]:
         """Two places for a hash: the number of a long and of a bit in it."""
