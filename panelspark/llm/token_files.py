@@ -17,7 +17,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, islice
+from itertools import accumulate, chain, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -49,8 +49,11 @@ class WordTable(dict):
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in encoded]
+        # The fast form leaves out positions in the text, which the files don't hold.
+        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(encoded), self.dtype).tobytes()
+        ends = accumulate((len(ids) * self.dtype.itemsize for ids in encoded), initial=0)
+        return [flat[start:end] for start, end in pairwise(ends)]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         texts = iter(texts)
