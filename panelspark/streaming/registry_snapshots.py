@@ -1,18 +1,19 @@
 """Full register snapshots kept current as monthly delta files arrive.
 
-Each micro-batch holds one or more whole delta months.  The months not yet
-in the manifest are built together: the last written snapshot before them
-plus the batch's deltas (latest ``last_updated`` per place and month) are
-expanded to the new months each row is current in (one aggregate, one
-shuffle), written as one partition per month
-(dynamic partition overwrite), and the months are then recorded in the
-manifest.  A month already in the manifest is skipped, so a replayed or
-re-delivered month changes nothing.  A crash between writing a partition and
-recording it leaves the month unrecorded; it is rewritten on restart.
+Every micro-batch adds its deltas to a log, partitioned by month.  Then all
+months from the batch's earliest on are built anew: the last snapshot before
+them plus the logged deltas since, expanded to the months each row is current
+in (one aggregate, one shuffle), and written as one partition per month.  So a
+month may arrive in any number of files and batches, late or again, and the
+snapshots after it follow.  When months arrive in order, only new ones are
+built.  A manifest lists the finished months; after a crash the stream runs the
+batch again, and repeated deltas in the log change nothing.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,62 +42,42 @@ def _done_months(spark: SparkSession, manifest_dir: str) -> set:
 
 def _process_batch(output_dir: str, manifest_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read for its months and for its rows: keep the few
-        # columns once instead of re-reading its files for each.
-        batch = batch.select("location_id", "import_date", "last_updated", "registration_status").persist()
+        deltas = batch.select(
+            "location_id", parse_compact_date("import_date").alias("source_import_date"), "registration_status", "last_updated"
+        ).where(F.col("source_import_date").isNotNull())
+        # The batch is read for its months and for its rows.
+        deltas = deltas.persist()
         try:
-            _write_new_months(batch, output_dir, manifest_dir)
+            first = deltas.agg(F.min("source_import_date")).first()[0]
+            if first is not None:
+                log = f"{output_dir.rstrip('/')}-deltas"
+                deltas.withColumn("month", F.col("source_import_date")).write.mode("append").partitionBy("month").parquet(log)
+                _write_months_from(batch.sparkSession, first, log, output_dir, manifest_dir)
         finally:
-            batch.unpersist()
+            deltas.unpersist()
 
     return handle
 
 
-def _write_new_months(batch: DataFrame, output_dir: str, manifest_dir: str) -> None:
-    spark = batch.sparkSession
-    deltas = latest_by(
-        batch,
-        ["location_id", "import_date"],
-        ["last_updated"],
-    ).withColumn("source_import_date", parse_compact_date("import_date"))
-    # The months of one batch: bounded by the number of files per trigger.
-    months = sorted(
-        r["source_import_date"]
-        for r in batch.select(parse_compact_date("import_date").alias("source_import_date")).distinct().collect()
-        if r["source_import_date"] is not None
-    )
+def _write_months_from(spark: SparkSession, first: datetime.date, log: str, output_dir: str, manifest_dir: str) -> None:
+    """Build the snapshots of all logged months from ``first`` on."""
+    rows = spark.read.parquet(log).where(F.col("month") >= F.lit(first)).select(*STATE_COLUMNS)
     done = _done_months(spark, manifest_dir)
-    new_months = [m for m in months if m not in done]
-    if not new_months:
-        return
-    first = new_months[0]
-    new_rows = deltas.where(F.col("source_import_date").isin(new_months)).select(*STATE_COLUMNS)
-    earlier = [m for m in done if m < first]
-    if earlier:
-        previous = spark.read.parquet(f"{output_dir}/snapshot_date={max(earlier).isoformat()}").select(*STATE_COLUMNS)
-        rows = previous.unionByName(new_rows)
-    else:
-        rows = new_rows
-    # Each state row is current in every new month on or after its source
-    # month until a later delta of the same place replaces it: expand it to
-    # those months (at most one batch of them) and keep the latest per month.
-    later_months = F.filter(
-        F.array(*[F.lit(m) for m in new_months]), lambda m: m >= F.col("source_import_date")
-    )
+    # Bounded by the calendar.
+    months = sorted(r[0] for r in rows.select("source_import_date").distinct().collect())
+    if earlier := [m for m in done if m < first]:
+        rows = rows.unionByName(spark.read.parquet(f"{output_dir}/snapshot_date={max(earlier).isoformat()}").select(*STATE_COLUMNS))
+    # Each row is current in every month on or after its source month until a later delta of the same place replaces it.
+    later_months = F.filter(F.array(*[F.lit(m) for m in months]), lambda m: m >= F.col("source_import_date"))
     snaps = latest_by(
         rows.withColumn("snapshot_date", F.explode(later_months)),
         ["location_id", "snapshot_date"],
-        ["source_import_date"],
+        ["source_import_date", "last_updated"],
         columns=[c for c in STATE_COLUMNS if c != "location_id"],
     )
-    month_frame = spark.createDataFrame([(m,) for m in new_months], "snapshot_date date")
-    (
-        snaps.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(output_dir)
-    )
-    month_frame.write.mode("append").parquet(manifest_dir)
+    snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(output_dir)
+    if new := [(m,) for m in months if m not in done]:
+        spark.createDataFrame(new, "snapshot_date date").write.mode("append").parquet(manifest_dir)
 
 
 def start_registry_snapshot_stream(

@@ -88,11 +88,25 @@ def test_register_stream_equals_replay_and_survives_restart_and_redelivery(spark
     expected = brute_force(ROWS)
     assert _result(spark, paths["snapshots"]) == expected
 
-    # A month delivered again, with a changed status, leaves every snapshot as it was.
+    # A month delivered again changes nothing, and a later correction for it reaches all snapshots since.
+    _frame(spark, [r for r in ROWS if r[1] == "20200201"]).coalesce(1).write.parquet(f"{paths['input']}/20200201-same")
+    run_stream()
+    assert _result(spark, paths["snapshots"]) == expected
     again = [("a", "20200201", T(2020, 2, 9), "Deregistered")]
     _frame(spark, again).coalesce(1).write.parquet(f"{paths['input']}/20200201-again")
     run_stream()
-    assert _result(spark, paths["snapshots"]) == expected
+    assert _result(spark, paths["snapshots"]) == brute_force(ROWS + again)
+
+
+def test_register_stream_keeps_months_that_come_in_many_files_and_out_of_order(spark):
+    run = tempfile.mkdtemp(prefix="register-stream-")
+    for i in (8, 0, 5, 2, 6, 1, 7, 3, 4):
+        _frame(spark, [ROWS[i]]).coalesce(1).write.parquet(f"{run}/input/{i}")
+    registry_snapshots.start_registry_snapshot_stream(
+        spark, f"{run}/input", f"{run}/snapshots", f"{run}/manifest", f"{run}/checkpoint", files_per_batch=2
+    ).awaitTermination()
+    # Batches of two files: every month is known only from some batch on, and snapshots exist for all of them in the end.
+    assert _result(spark, f"{run}/snapshots") == brute_force(ROWS)
 
 
 # (location_id, report_date, care_workers_employed, submitted_at).  Odd rows: a
