@@ -121,11 +121,8 @@ def tracker_posts(panel: DataFrame) -> DataFrame:
     both = F.col("workplace_posts").isNotNull() & (F.col(VALUE) > 0)
     ratio = panel.agg(
         (F.sum(F.when(both, F.col("workplace_posts"))) / F.sum(F.when(both, F.col(VALUE)))).alias("_ratio")
-    ).select(
-        F.when(F.col("_ratio").isNull(), F.raise_error(F.lit("no rows with both workplace and tracker figures")))
-        .otherwise(F.col("_ratio"))
-        .cast("double")
-        .alias("_ratio")
+    ).where(
+        F.when(F.col("_ratio").isNull(), F.raise_error(F.lit("no rows with both workplace and tracker figures"))).otherwise(F.lit(True))
     )
     posts = F.when(
         F.col(VALUE).isNotNull() & (F.col("snapshot_date") >= F.lit(TRACKER_START).cast("date")),

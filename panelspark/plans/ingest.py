@@ -122,9 +122,8 @@ def role_group_totals(spark: SparkSession, base_dir: str) -> DataFrame:
         "establishment_id", parse_compact_date("import_date").alias("import_date"), entries.alias("_roles")
     ).crossJoin(F.broadcast(mapping))
     unknown = F.exists("_roles", lambda r: F.element_at(F.col("_map"), r["code"]).isNull())
-    checked = staged.withColumn(
-        "_roles",
-        F.when(unknown, F.raise_error(F.lit("a role column has no role code"))).otherwise(F.col("_roles")),
+    checked = staged.where(
+        F.when(unknown, F.raise_error(F.lit("a role column has no role code"))).otherwise(F.lit(True))
     ).withColumn("job_group", F.explode("_groups"))
 
     def total(measure: str):

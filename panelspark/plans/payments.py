@@ -177,9 +177,9 @@ def area_apportionment(spark: SparkSession, base_dir: str) -> DataFrame:
     directory = read_table(spark, base_dir, "postcode_directory").select(
         "postcode", parse_compact_date("import_date").alias("release"), "local_authority", "icb_code"
     )
-    dup = directory.groupBy("release", "postcode").count().where(F.col("count") > 1).select(
-        F.raise_error(F.concat(F.lit("postcode repeated within a release: "), F.col("postcode"))).alias("_fail")
-    )
+    # The error is in a filter, so it is raised whichever columns are read.
+    repeated = F.raise_error(F.concat(F.lit("postcode repeated within a release: "), F.col("postcode")))
+    dup = directory.groupBy("release", "postcode").count().where(F.col("count") > 1).where(repeated.isNotNull())
     per_board = directory.groupBy("release", "local_authority", "icb_code").agg(F.count(F.lit(1)).alias("_n_icb"))
     per_area = directory.groupBy("release", "local_authority").agg(F.count(F.lit(1)).alias("_n_la"))
     shares = per_board.join(per_area, ["release", "local_authority"]).select(
@@ -198,7 +198,7 @@ def area_apportionment(spark: SparkSession, base_dir: str) -> DataFrame:
     guard = dup.select(
         F.lit(None).cast("string").alias("area"),
         F.lit(None).cast("int").alias("year"),
-        F.col("_fail").cast("string").alias("icb_code"),
+        F.lit(None).cast("string").alias("icb_code"),
         F.lit(None).cast("double").alias("share"),
         F.lit(None).cast("double").alias("apportioned"),
     )

@@ -132,11 +132,8 @@ def reject_if_contains(df: DataFrame, column: str, value: str) -> DataFrame:
     if column not in df.columns:
         return df
     bad = F.col(column) == F.lit(value)
-    return df.withColumn(
-        column,
-        F.when(bad, F.raise_error(F.concat(F.lit(f"{column} holds the value {value}: "), F.col(column)))).otherwise(
-            F.col(column)
-        ),
+    return df.where(
+        F.when(bad, F.raise_error(F.concat(F.lit(f"{column} holds the value {value}: "), F.col(column)))).otherwise(F.lit(True))
     )
 
 
