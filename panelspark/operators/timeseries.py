@@ -111,7 +111,7 @@ def extrapolate_by_model(
 
     def ratio(anchor: str) -> Column:
         base = F.col(f"{anchor}.m")
-        return F.when((base != 0) & m.isNotNull(), F.col(f"{anchor}.v") * m / base)
+        return F.when((base != 0) & (m != 0), F.col(f"{anchor}.v") * m / base)
 
     value = F.when(F.col(time_col) > F.col("_lastp.t"), ratio("_lastp")).when(
         F.col(time_col) < F.col("_first.t"), ratio("_first")

@@ -47,8 +47,8 @@ def panel_with_register(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repair_classes(panel: DataFrame) -> DataFrame:
-    """Fill class and beds over time, derive the primary service, fill beds."""
-    filled = fill_over_time(panel, "location_id", "snapshot_date", ["care_home", "number_of_beds"])
+    """Fill class, beds and services over time, derive the primary service, fill beds."""
+    filled = fill_over_time(panel, "location_id", "snapshot_date", ["care_home", "number_of_beds", "services_offered"])
     filled = filled.withColumn("primary_service_type", primary_service("services_offered"))
     mean_beds = (
         filled.where(F.col("care_home") == "Y")
@@ -142,8 +142,8 @@ def winsorise_posts_per_bed(df: DataFrame, posts: str, out: str) -> DataFrame:
     Expected posts = beds x mean ratio of the band; the standardised residual
     (x - e) / sqrt(e) is compared with its 2.5% and 97.5% percentiles over
     care homes of the same primary service class.  The bounds of a band are
-    the smallest and largest ratio among in-range rows, never tighter than
-    [0.75, 5.0].  Percentiles are approximate (relative rank error 1e-4) so
+    the smallest and largest ratio among in-range rows, but the lower is at
+    least 0.75 and the upper at least 5.0.  Percentiles are approximate (relative rank error 1e-4) so
     that no class is gathered into one task.
     """
     ch = (F.col("care_home") == "Y") & F.col(posts).isNotNull() & (F.col("number_of_beds") > 0)
@@ -166,7 +166,7 @@ def winsorise_posts_per_bed(df: DataFrame, posts: str, out: str) -> DataFrame:
         .agg(F.min("_ratio").alias("_min_r"), F.max("_ratio").alias("_max_r"))
         .select(
             "beds_band",
-            F.least("_min_r", F.lit(WINSOR_MIN_RATIO_FLOOR)).alias("_min_r"),
+            F.greatest("_min_r", F.lit(WINSOR_MIN_RATIO_FLOOR)).alias("_min_r"),
             F.greatest("_max_r", F.lit(WINSOR_MAX_RATIO_FLOOR)).alias("_max_r"),
         )
     )
@@ -291,7 +291,8 @@ def dual_registration_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     ).withColumn("_reg", parse_compact_date("registration_date"))
     site = ["snapshot_date", "_site", "provider_id"]
     is_ch = (F.col("care_home") == "Y") & F.col("_site").isNotNull()
-    w = Window.partitionBy(*site)
+    # Only care homes share: another service at the address has staff of its own.
+    w = Window.partitionBy(*site, "care_home")
     shared = panel.withColumn(
         "workplace_posts",
         F.when(is_ch, F.coalesce(F.col("workplace_posts"), F.max("workplace_posts").over(w))).otherwise(

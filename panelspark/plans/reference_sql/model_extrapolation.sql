@@ -22,6 +22,6 @@ ends AS (
     FROM pm GROUP BY location_id
 )
 SELECT pm.location_id, pm.snapshot_date, pm.tracker_total_employed,
-       CASE WHEN pm.snapshot_date > e.tl AND e.ml <> 0 THEN e.vl * pm.m / e.ml
-            WHEN pm.snapshot_date < e.tf AND e.mf <> 0 THEN e.vf * pm.m / e.mf END AS extrapolated
+       CASE WHEN pm.snapshot_date > e.tl AND e.ml <> 0 THEN e.vl * nullif(pm.m, 0) / e.ml
+            WHEN pm.snapshot_date < e.tf AND e.mf <> 0 THEN e.vf * nullif(pm.m, 0) / e.mf END AS extrapolated
 FROM pm LEFT JOIN ends e ON e.location_id = pm.location_id

@@ -33,8 +33,8 @@ nb AS (
 )
 SELECT nb.location_id, nb.snapshot_date, nb.care_home,
        coalesce(nb.tracker_total_employed::DOUBLE,
-                CASE WHEN nb.snapshot_date > e.tl AND e.ml <> 0 THEN e.vl * nb.m / e.ml
-                     WHEN nb.snapshot_date < e.tf AND e.mf <> 0 THEN e.vf * nb.m / e.mf END,
+                CASE WHEN nb.snapshot_date > e.tl AND e.ml <> 0 THEN e.vl * nullif(nb.m, 0) / e.ml
+                     WHEN nb.snapshot_date < e.tf AND e.mf <> 0 THEN e.vf * nullif(nb.m, 0) / e.mf END,
                 CASE WHEN nb.tracker_total_employed IS NULL AND t0 IS NOT NULL AND t1 IS NOT NULL
                      THEN v0 + (v1 - v0) * (t - t0)::DOUBLE / (t1 - t0) END)::FLOAT AS imputed
 FROM nb LEFT JOIN ends e ON e.location_id = nb.location_id AND e.care_home IS NOT DISTINCT FROM nb.care_home

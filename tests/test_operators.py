@@ -113,7 +113,7 @@ def test_extrapolation_follows_model_ratio(spark):
     )
     got = {r.t: r.extrapolated for r in extrapolate_by_model(df, ["e"], "t", "v", "m").collect()}
     assert got[D(2020, 1, 1)] == 5.0 and got[D(2020, 5, 1)] == 40.0
-    assert got[D(2020, 3, 1)] is None and got[D(2020, 6, 1)] == 0.0
+    assert got[D(2020, 3, 1)] is None and got[D(2020, 6, 1)] is None
 
 
 def test_rolling_mean_days_window_is_left_open(spark):
