@@ -47,7 +47,7 @@ class WordHashes(dict):
     """Hashes of the words seen so far, up to a bound."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 300_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value

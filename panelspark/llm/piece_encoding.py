@@ -15,8 +15,9 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from panelspark.sources.tables import read_table
 
 MARK = "▁"
-TABLE_WORDS = 600_000
+TABLE_WORDS = 500_000
 TEXTS_AT_ONCE = 100
 MARKED_WORDS = re.compile(f"{MARK}+[^{MARK}]*")
 
@@ -38,7 +39,7 @@ def marked_words(text: str) -> list[str]:
 
 
 class PieceTable(dict):
-    """Piece ids by marked word; a key is the word without its first mark."""
+    """The bytes of the piece ids of each marked word; a key is the word without its first mark."""
 
     def __init__(self, model_file: str):
         super().__init__()
@@ -46,7 +47,7 @@ class PieceTable(dict):
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
         if any(re.search(f"[^{MARK}]{MARK}", piece) for piece in pieces):
             raise ValueError("the model has pieces that cross white space; its words can't be segmented apart")
-        self.mark = self.model.piece_to_id(MARK)
+        self.mark = np.array([self.model.piece_to_id(MARK)], np.int32).tobytes()
         self.digits = [str(i) for i in range(self.model.get_piece_size())]
 
     def add(self, words: list[str]) -> None:
@@ -57,18 +58,18 @@ class PieceTable(dict):
             self.clear()
             new = list(distinct)
         # The model itself puts the first mark before what it encodes.
-        self.update(zip(new, self.model.encode(new, num_threads=1)))
+        self.update((word, np.array(ids, np.int32).tobytes()) for word, ids in zip(new, self.model.encode(new, num_threads=1)))
         if "" in distinct:
-            self[""] = [self.mark]
+            self[""] = self.mark
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, without begin or end ids; none for null and empty texts."""
         texts = iter(texts)
         while some := list(islice(texts, TEXTS_AT_ONCE)):
             split = [marked_words(text) if text else [] for text in some]
             self.add([w for words in split for w in words])
             for words in split:
-                yield list(chain.from_iterable(map(self.__getitem__, words)))
+                yield np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -118,7 +119,7 @@ def piece_round_trip(docs: DataFrame, model_file: str, text_col: str = "text") -
         table = piece_table(model_file)
         for batch in texts:
             rows = []
-            for ids in table.encode(batch):
+            for ids in map(np.ndarray.tolist, table.encode(batch)):
                 joined = ",".join(map(table.digits.__getitem__, ids))
                 decoded = table.model.decode(ids) if ids else ""
                 rows.append((len(ids), hashlib.sha256(joined.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))

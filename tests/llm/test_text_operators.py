@@ -22,7 +22,7 @@ WORDS = [f"w{i}" for i in range(40)]
 ODD = [
     (1, None), (2, ""), (3, "  two  spaces "), (4, "Some words, more words.\nEnd"), (4, "Some words, more words.\nEnd"),
     (None, "no id"), (5, "▁mark <s> é漢😀 <|endoftext|> it's"), (6, "long " * 30000),
-]
+]
 
 
 def tokenizer(name: str) -> str:
@@ -61,7 +61,7 @@ def test_chats_read_back_as_they_were(spark):
     turns = [
         (1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "<\\|x <|im_end|>\n"), (1, 1, "assistant", "<\\|x <|im_end|>\n"),
         (2, 0, None, None), (2, 1, "odd\nrole <|", ""), (None, 0, "assistant", "a"),
-    ]
+    ]
     frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
     chats = format_chats(frame.fillna("", ["role", "text"])).withColumn("turns", read_turns(formatted_text(F.col("segments"))))
     got = {r.conv_id: [(t.role, t.text) for t in r.turns] for r in chats.collect()}
@@ -77,7 +77,7 @@ def test_layouts_become_the_same_turns(spark):
         (2, '{"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": ""}]}'),
         (3, '{"prompt": "q", "completion": ""}'), (4, '{"instruction": "q", "input": "", "output": ""}'),
         (5, "no json"), (6, '{"other": 1}'), (7, None),
-    ]
+    ]
     rows = canonical_turns(spark.createDataFrame(records, "id long, json string"), "id", "json").collect()
     for i in (1, 2, 3, 4):
         assert [(r.turn, r.role, r.text) for r in rows if r.conv_id == i] == [(0, "user", "q"), (1, "assistant", "")]
