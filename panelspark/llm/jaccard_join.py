@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.components import connected_components
-from panelspark.llm.storage import broadcast_if_small, stored
+from panelspark.llm.storage import broadcast_if_small, in_small_batches, stored
 from panelspark.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -38,6 +38,8 @@ COMMON_SHARE = 0.002
 COMMON_SHINGLES = 500_000
 #: Members of a block that are compared with each other in one go.
 COMPARED_AT_ONCE = 500
+#: Members of a block up to which all its pairs are written.
+PAIRED_MEMBERS = 30
 SKETCH_BITS = 2048
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MIX2 = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -180,25 +182,40 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             out.append(bool(similar(len(x) // 8, len(y) // 8, int((both[1:] == both[:-1]).sum()))))
         return pd.Series(out)
 
-    size = sets.select("set_id", "size")
-    # Sizes first: they travel light and already part many pairs.
-    fitting = pairs.join(size.select(F.col("set_id").alias("a"), F.col("size").alias("size_a")), "a")
-    fitting = fitting.join(size.select(F.col("set_id").alias("b"), F.col("size").alias("size_b")), "b")
-    fitting = fitting.where("100 * least(size_a, size_b) >= 80 * greatest(size_a, size_b)").select("a", "b")
-    full = fitting.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-    full = full.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
+    @F.pandas_udf("boolean")
+    def near(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+        """Whether the sketches, whose differing bits are a lower bound too, allow similarity."""
+        x, y = (np.frombuffer(b"".join(s), np.uint64).reshape(len(s), -1) for s in (a, b))
+        return pd.Series(9 * np.bitwise_count(x ^ y).sum(1, dtype=int) <= sizes.to_numpy())
+
+    # Sketches first: they travel light, and most pairs that share only a passage part there.
+    light = [sets.select(F.col("set_id").alias(c), F.col("size").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]
+    fitting = pairs.join(light[0], "a").join(light[1], "b").where("100 * least(size_a, size_b) >= 80 * greatest(size_a, size_b)")
+    fitting = stored(fitting.where(near("sketch_a", "sketch_b", F.col("size_a") + F.col("size_b"))).select("a", "b"), "near-pairs")
+    wanted = broadcast_if_small(fitting.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
+    needed = sets.select("set_id", "shingles").join(wanted, "set_id", "left_semi")
+    full = fitting.join(needed.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+    full = full.join(needed.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
     return full.where(linked("x", "y")).select("a", "b")
 
 
 def _still_apart(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of a block's members in different components whose sketches allow similarity.
 
-    ``members`` has ``key``, ``set_id`` and ``component``.  A large block is cut
-    into parts that are compared two at a time, so no task holds all of it.
+    ``members`` has ``key``, ``set_id`` and ``component``.  Members of a small
+    block are paired at once, as they mostly meet in several blocks and are then
+    the same pairs.  A large block is cut into parts that are compared two at a
+    time, so no task holds all of it and few of its pairs are ever written.
     """
     per_key = Window.partitionBy("key")
     apart = members.withColumns({"least": F.min("component").over(per_key), "most": F.max("component").over(per_key), "size_of_key": F.count("*").over(per_key)})
-    apart = apart.where("least != most").withColumn("part", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size_of_key") / COMPARED_AT_ONCE)))
+    apart = apart.where("least != most")
+    few = apart.where(F.col("size_of_key") <= PAIRED_MEMBERS).groupBy("key").agg(F.collect_list(F.struct("set_id", "component")).alias("members"))
+    few = few.select("members", F.explode("members").alias("m"))
+    others = F.filter("members", lambda o: (o.set_id > F.col("m.set_id")) & (o.component != F.col("m.component")))
+    paired = few.select(F.col("m.set_id").alias("a"), F.explode(others).alias("o")).select("a", F.col("o.set_id").alias("b"))
+
+    apart = apart.where(F.col("size_of_key") > PAIRED_MEMBERS).withColumn("part", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size_of_key") / COMPARED_AT_ONCE)))
     rows = apart.join(sets.select("set_id", "size", "sketch"), "set_id")
     parts = rows.groupBy("key", "part").agg(F.collect_list(F.struct("set_id", "component", "size", "sketch")).alias("members"))
     two = parts.alias("p").join(parts.alias("q"), (F.col("p.key") == F.col("q.key")) & (F.col("p.part") <= F.col("q.part")))
@@ -215,7 +232,7 @@ def _still_apart(members: DataFrame, sets: DataFrame) -> DataFrame:
                     found.update((min(m["set_id"], i), max(m["set_id"], i)) for i in ids[fits].tolist())
         yield pd.DataFrame(list(found), columns=["a", "b"]).astype("int64")
 
-    return two.select(F.col("p.members").alias("x"), F.col("q.members").alias("y")).mapInPandas(compare, "a long, b long").distinct()
+    return two.select(F.col("p.members").alias("x"), F.col("q.members").alias("y")).mapInPandas(compare, "a long, b long").union(paired).distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -226,7 +243,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     reach, the document's own included.  Documents without words are linked
     with nothing.  Rows that share an id count as documents of their own.
     """
-    docs = docs.select("doc_id", "text")
+    docs = in_small_batches(docs).select("doc_id", "text")
     rows = stored(_profiles(docs), "shingle-profiles")
     profiles = rows.where("texts = 0").drop("texts")
     common = _common_shingles(rows.where("texts > 0"), profiles.count())

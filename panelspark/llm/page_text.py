@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.llm.storage import in_small_batches
 from panelspark.sources.tables import read_table
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.DOTALL)
@@ -162,7 +163,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     place = F.regexp_extract("url", r"^(?:[a-zA-Z][^:/?#]*:)?//([^/?#]*)([^?#]*)", 1), F.regexp_extract("url", r"^(?:[^:/?#]+:)?//[^/?#]*([^?#]*)", 1)
-    rows = pages.select("page_id", "url", F.lower(place[0]).alias("host"), place[1].alias("path"), packed("html").alias("packed"))
+    rows = in_small_batches(pages).select("page_id", "url", F.lower(place[0]).alias("host"), place[1].alias("path"), packed("html").alias("packed"))
     near = rows.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
     return near.mapInPandas(extract, "page_id long, url string, text string, n_chars long")
 

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.llm.storage import in_small_batches
 from panelspark.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -227,7 +228,7 @@ def find_personal_data(docs: DataFrame, model: SkipChainField, text_col: str = "
         return pd.DataFrame(found, columns=["certain", "found"])
 
     kept = [c for c in docs.columns if c not in ("certain", "found")]
-    return docs.select(*kept, find(text_col).alias("_found")).select(*kept, "_found.certain", "_found.found")
+    return in_small_batches(docs).select(*kept, find(text_col).alias("_found")).select(*kept, "_found.certain", "_found.found")
 
 
 def mask_personal_data(docs: DataFrame, model: SkipChainField, text_col: str = "text") -> DataFrame:
@@ -247,7 +248,7 @@ def mask_personal_data(docs: DataFrame, model: SkipChainField, text_col: str = "
             masked.append("".join(parts) + text[done:] if text else text)
         return pd.Series(masked, dtype=object)
 
-    return docs.withColumn(text_col, mask(text_col))
+    return in_small_batches(docs).withColumn(text_col, mask(text_col))
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from panelspark.llm.storage import in_small_batches
 from panelspark.sources.tables import read_table
 
 MARK = "▁"
-TABLE_WORDS = 500_000
+TABLE_WORDS = 400_000
 TEXTS_AT_ONCE = 100
 MARKED_WORDS = re.compile(f"{MARK}+[^{MARK}]*")
 
@@ -91,7 +92,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_
         for batch in texts:
             yield pd.Series(list(table.encode(batch)))
 
-    return docs.withColumn(ids_col, encode(text_col))
+    return in_small_batches(docs).withColumn(ids_col, encode(text_col))
 
 
 def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", text_col: str = "text") -> DataFrame:
@@ -103,7 +104,7 @@ def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "piece_ids",
         for batch in ids:
             yield pd.Series([model.decode([int(i) for i in row]) if row is not None and len(row) else "" for row in batch])
 
-    return docs.withColumn(text_col, decode(ids_col))
+    return in_small_batches(docs).withColumn(text_col, decode(ids_col))
 
 
 def piece_round_trip(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
@@ -127,7 +128,7 @@ def piece_round_trip(docs: DataFrame, model_file: str, text_col: str = "text") -
 
     names = ["n_tokens", "ids_sha256", "decoded_sha256"]
     kept = [c for c in docs.columns if c not in names]
-    return docs.select(*kept, digest(text_col).alias("_digest")).select(*kept, *[f"_digest.{n}" for n in names])
+    return in_small_batches(docs).select(*kept, digest(text_col).alias("_digest")).select(*kept, *[f"_digest.{n}" for n in names])
 
 
 def document_piece_digests(spark, sf_dir: str) -> DataFrame:

@@ -28,6 +28,19 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(shared, f"{name}-{uuid.uuid4().hex}")
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, after seeing to it that Python workers get a thousand rows at a time.
+
+    Spark's usual ten thousand whole texts, with what is computed from them,
+    take several hundred MB in each worker.  A setting of the session's own
+    stays as it is.
+    """
+    conf, name = texts.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if conf.get(name, None) in (None, "10000"):
+        conf.set(name, "1000")
+    return texts
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so that later steps don't compute it again."""
     spark = df.sparkSession

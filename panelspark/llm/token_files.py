@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelspark.llm.storage import run_folder
+from panelspark.llm.storage import in_small_batches, run_folder
 from panelspark.sources.tables import read_table
 
 TABLE_WORDS = 1_000_000
@@ -112,7 +112,7 @@ def write_token_files(
 
     store, root = opened(folder)
     store.create_dir(root, recursive=True)
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(NO_ID))).alias("id"), F.col(text_col).alias("text"))
+    rows = in_small_batches(docs).select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(NO_ID))).alias("id"), F.col(text_col).alias("text"))
     parts = (
         rows.repartitionByRange("id")
         .sortWithinPartitions("id", "text")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.storage import stored
+from panelspark.llm.storage import in_small_batches, stored
 from panelspark.sources.tables import read_table
 
 WORDS = re.compile(r"[^\W_]+")
@@ -109,7 +109,7 @@ def fit_toxicity_model(
     Rows with a null label don't count; without rows of both classes an error
     is raised.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
+    labelled = in_small_batches(labelled).where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         raise ValueError("toxic and clean texts are needed to learn from")
@@ -175,7 +175,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     def score(texts: pd.Series) -> pd.Series:
         return shared.value.score(texts)
 
-    return docs.withColumn(score_col, score(text_col))
+    return in_small_batches(docs).withColumn(score_col, score(text_col))
 
 
 def held_out():
