@@ -179,7 +179,8 @@ def area_apportionment(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     # The error is in a filter, so it is raised whichever columns are read.
     repeated = F.raise_error(F.concat(F.lit("postcode repeated within a release: "), F.col("postcode")))
-    dup = directory.groupBy("release", "postcode").count().where(F.col("count") > 1).where(repeated.isNotNull())
+    # It hangs on the count: a filter on the postcode alone would be applied before counting.
+    dup = directory.groupBy("release", "postcode").count().where(F.when(F.col("count") > 1, repeated).otherwise(F.lit(False)))
     per_board = directory.groupBy("release", "local_authority", "icb_code").agg(F.count(F.lit(1)).alias("_n_icb"))
     per_area = directory.groupBy("release", "local_authority").agg(F.count(F.lit(1)).alias("_n_la"))
     shares = per_board.join(per_area, ["release", "local_authority"]).select(
