@@ -41,6 +41,8 @@ COMPARED_AT_ONCE = 500
 #: Members of a block up to which all its pairs are written.
 PAIRED_MEMBERS = 30
 SKETCH_BITS = 2048
+#: Bound of the memory that a wide sketch takes; beyond it more pairs are compared in full.
+WIDEST_SKETCH_BITS = 1 << 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MIX2 = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -156,23 +158,80 @@ def _block_keys(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.select("text").mapInPandas(keys, "key long, set_id long, rare int")
 
 
-def _sets(docs: DataFrame, profiles: DataFrame, ids: DataFrame) -> DataFrame:
-    """The shingles of the sets in ``ids``, from one document of each."""
-    chosen = profiles.join(broadcast_if_small(ids), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+def parity_sketch(shingles: np.ndarray, bits: int) -> bytes:
+    """The parity of the number of shingles at each of ``bits`` places, a power of two."""
+    return np.packbits(np.bincount(shingles & np.uint64(bits - 1), minlength=bits) & 1).tobytes()
 
-    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def differing_bits(one: bytes, other: bytes) -> int:
+    """The number of bits in which two sketches differ; the wider is folded to the width of the other."""
+    x, y = sorted((np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def _texts_of(docs: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The text of one document for each set in ``pairs``; others that share its id come too."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    chosen = profiles.join(broadcast_if_small(ids), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("chosen"))
+    return docs.join(broadcast_if_small(chosen.select("chosen")), F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi").select("text")
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """A sketch of each text's set, and for large sets a wide one with two to four bits a shingle."""
+
+    def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, seen = WordHashes(), set()
+        for batch in batches:
+            rows = []
+            for shingles in (shingle_set(text, hashes) for text in batch["text"]):
+                if (own := set_id(shingles)) not in seen:
+                    seen.add(own)
+                    width = min(2 << len(shingles).bit_length(), WIDEST_SKETCH_BITS)
+                    wide = parity_sketch(shingles, width) if width > SKETCH_BITS else None
+                    rows.append((own, len(shingles), parity_sketch(shingles, SKETCH_BITS), wide))
+            yield pd.DataFrame(rows, columns=["set_id", "size", "sketch", "wide"])
+
+    return texts.mapInPandas(sketches, "set_id long, size int, sketch binary, wide binary")
+
+
+def _sets(texts: DataFrame) -> DataFrame:
+    """The shingles of each text's set."""
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(text, hashes) for text in batch["text"]]
-            sketches = [np.packbits(np.bincount(s & np.uint64(SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1).tobytes() for s in sets]
-            yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "size": [len(s) for s in sets], "sketch": sketches, "shingles": [s.tobytes() for s in sets]})
+            found = [shingle_set(text, hashes) for text in batch["text"]]
+            yield pd.DataFrame({"set_id": [set_id(s) for s in found], "shingles": [s.tobytes() for s in found]})
 
-    texts = docs.join(broadcast_if_small(chosen.select("doc_id")), "doc_id", "left_semi").select("text")
-    return texts.mapInPandas(shingles, "set_id long, size int, sketch binary, shingles binary")
+    return texts.mapInPandas(sets, "set_id long, shingles binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs of set ids ``a``, ``b`` whose sets are similar."""
+def _each_once(sets: DataFrame) -> DataFrame:
+    """``sets`` without repeated ones, which only come of documents that share an id."""
+    return sets.dropDuplicates(["set_id"]) if sets.count() > sets.select("set_id").distinct().count() else sets
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` with the given columns of either set, named for example ``size_a`` and ``size_b``."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs
+
+
+def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Those pairs of set ids ``a``, ``b`` whose sets are similar.
+
+    Sketches come first, as they travel light: narrow ones part most pairs that
+    share only a passage, wide ones those of large sets.  Only the sets of pairs
+    that are left are compared in full.
+    """
+
+    @F.pandas_udf("boolean")
+    def near(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+        """Whether the sketches, whose differing bits are a lower bound too, allow similarity."""
+        return pd.Series([9 * differing_bits(x, y) <= size for x, y, size in zip(a, b, sizes)], dtype=bool)
 
     @F.pandas_udf("boolean")
     def linked(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -180,26 +239,18 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for x, y in zip(a, b):
             both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
             out.append(bool(similar(len(x) // 8, len(y) // 8, int((both[1:] == both[:-1]).sum()))))
-        return pd.Series(out)
-
-    @F.pandas_udf("boolean")
-    def near(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
-        """Whether the sketches, whose differing bits are a lower bound too, allow similarity."""
-        x, y = (np.frombuffer(b"".join(s), np.uint64).reshape(len(s), -1) for s in (a, b))
-        return pd.Series(9 * np.bitwise_count(x ^ y).sum(1, dtype=int) <= sizes.to_numpy())
+        return pd.Series(out, dtype=bool)
 
-    # Sketches first: they travel light, and most pairs that share only a passage part there.
-    light = [sets.select(F.col("set_id").alias(c), F.col("size").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]
-    fitting = pairs.join(light[0], "a").join(light[1], "b").where("100 * least(size_a, size_b) >= 80 * greatest(size_a, size_b)")
-    fitting = stored(fitting.where(near("sketch_a", "sketch_b", F.col("size_a") + F.col("size_b"))).select("a", "b"), "near-pairs")
-    wanted = broadcast_if_small(fitting.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
-    needed = sets.select("set_id", "shingles").join(wanted, "set_id", "left_semi")
-    full = fitting.join(needed.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-    full = full.join(needed.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-    return full.where(linked("x", "y")).select("a", "b")
+    sizes = F.col("size_a") + F.col("size_b")
+    fitting = _with_both(pairs, sketches, "size", "sketch").where("100 * least(size_a, size_b) >= 80 * greatest(size_a, size_b)")
+    fitting = stored(fitting.where(near("sketch_a", "sketch_b", sizes)).select("a", "b"), "near-pairs")
+    widest = sketches.select("set_id", "size", F.coalesce("wide", "sketch").alias("sketch"))
+    fitting = stored(_with_both(fitting, widest, "size", "sketch").where(near("sketch_a", "sketch_b", sizes)).select("a", "b"), "near-pairs")
+    sets = _each_once(stored(_sets(_texts_of(docs, profiles, fitting)), "shingle-sets"))
+    return _with_both(fitting, sets, "shingles").where(linked("shingles_a", "shingles_b")).select("a", "b")
 
 
-def _still_apart(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _still_apart(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs of a block's members in different components whose sketches allow similarity.
 
     ``members`` has ``key``, ``set_id`` and ``component``.  Members of a small
@@ -216,7 +267,7 @@ def _still_apart(members: DataFrame, sets: DataFrame) -> DataFrame:
     paired = few.select(F.col("m.set_id").alias("a"), F.explode(others).alias("o")).select("a", F.col("o.set_id").alias("b"))
 
     apart = apart.where(F.col("size_of_key") > PAIRED_MEMBERS).withColumn("part", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size_of_key") / COMPARED_AT_ONCE)))
-    rows = apart.join(sets.select("set_id", "size", "sketch"), "set_id")
+    rows = apart.join(sketches.select("set_id", "size", "sketch"), "set_id")
     parts = rows.groupBy("key", "part").agg(F.collect_list(F.struct("set_id", "component", "size", "sketch")).alias("members"))
     two = parts.alias("p").join(parts.alias("q"), (F.col("p.key") == F.col("q.key")) & (F.col("p.part") <= F.col("q.part")))
 
@@ -254,14 +305,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     blocks = stored(blocks, "shared-blocks")
 
     pairs = stored(blocks.select(F.col("typical").alias("a"), F.col("set_id").alias("b")).distinct(), "block-pairs")
-    sets = stored(_sets(docs, profiles, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()), "shingle-sets")
-    sets = sets.dropDuplicates(["set_id"]) if sets.count() > sets.select("set_id").distinct().count() else sets
-    links = stored(_verified(pairs, sets), "verified-links")
+    sketches = _each_once(stored(_sketches(_texts_of(docs, profiles, pairs)), "sketches"))
+    links = stored(_verified(pairs, sketches, docs, profiles), "verified-links")
     found = connected_components(links)
 
     members = blocks.select("key", "set_id").distinct().join(found.withColumnRenamed("id", "set_id"), "set_id", "left")
     members = members.withColumn("component", F.coalesce("component", "set_id"))
-    more = stored(_verified(_still_apart(members, sets), sets), "verified-links")
+    more = stored(_verified(_still_apart(members, sketches), sketches, docs, profiles), "verified-links")
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
