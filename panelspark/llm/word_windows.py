@@ -48,12 +48,17 @@ def window_hashes(hashes: Column, width: int) -> Column:
 
 
 def window_filter(windows: DataFrame, words_col: str, width: int):
-    """A test of window hashes that the given windows of ``width`` words pass, and few others.
+    """A test of window hashes that the given windows of ``width`` words pass, and few others."""
+    return hash_filter(windows.select(F.get(window_hashes(word_hashes(F.col(words_col)), width), F.lit(0)).alias("h")))
+
+
+def hash_filter(hashes: DataFrame):
+    """A test that the window hashes in column ``h`` pass, and few others.
 
     Beyond ``FILTER_WINDOWS`` windows everything passes, and the exact
     comparison has all the work.
     """
-    hashed = windows.select(F.get(window_hashes(word_hashes(F.col(words_col)), width), F.lit(0)).alias("h")).distinct()
+    hashed = hashes.distinct()
     count = hashed.limit(FILTER_WINDOWS + 1).count()
     if count > FILTER_WINDOWS:
         return lambda hashed: F.lit(True)

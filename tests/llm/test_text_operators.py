@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.chat_format import canonical_turns, chat_digests, format_chats, formatted_text, read_turns
 from panelspark.llm.decontamination import contamination, without_contaminated
-from panelspark.llm.license_scan import scan_licenses
+from panelspark.llm.license_scan import known_licenses, scan_licenses
 from panelspark.llm.piece_encoding import decode_pieces, encode_pieces, piece_round_trip, piece_table
 from panelspark.llm.token_files import read_token_files, word_table, write_token_files
 
@@ -108,6 +108,22 @@ def test_licences_are_told_apart(spark):
     assert got == {1: ["r", "v3"], 2: [], 3: [], 4: []}
 
 
+def test_whole_licence_texts_and_file_headers_are_named(spark):
+    known = known_licenses(spark)
+    whole = [(r.license, r.text) for r in known.where("length(text) > 400").collect()]
+    header = "{} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {} Public License as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version."
+    headers = [("GPL-2.0", header.format("This program", "General", "2")), ("LGPL-2.1", header.format("This library", "Lesser General", "2.1")), ("AGPL-3.0", header.format("Thing", "Affero General", "3"))]
+    both = [("CC-BY-4.0", "MIT"), "Licensed under CC BY 4.0. Released under the MIT License."]
+    # One licence has these words in its own text.
+    cases = [*((name, "all rights reserved") if "all rights reserved" in text.lower() else (name,) for name, text in whole + headers), both[0]]
+    texts = [text for _, text in whole + headers] + [both[1]]
+    filler = " ".join(WORDS)
+    docs = spark.createDataFrame([(i, f"{filler} {text} {filler}") for i, text in enumerate(texts)], DOCS)
+    got = {r.doc_id: tuple(x.license for x in r.licenses) for r in scan_licenses(docs, known).collect()}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "AGPL-3.0"} <= {name for name, _ in whole}
+    assert [got[i] for i in range(len(texts))] == cases
+
+
 @pytest.mark.parametrize("empty", [[], [(1, None)]])
 def test_scans_of_nothing(spark, empty):
     notices = spark.createDataFrame([("r", "All rights reserved")], "license string, text string")
