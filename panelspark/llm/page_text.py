@@ -32,32 +32,50 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"} | RAW
 #: Elements that stand inside a line; all others begin a new one.
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Words in an element's class, id or role that say the same as the elements in ASIDE.
+#: Elements that hold the main text, whatever their class, id or role says.
+WHOLE = {"html", "body", "main", "article"}
+#: Names in an element's class, id or role that say the same as the elements in ASIDE.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header "
     "masthead menu modal nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social sponsored "
-    "subscribe toolbar widget".split()
+    "subscribe toolbar widget ad-banner ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comment-respond comments-area "
+    "comments-section cookie-banner cookie-consent cookie-notice footer-widgets main-menu main-nav main-navigation nav-bar nav-links nav-menu "
+    "navbar-nav newsletter-signup page-footer page-header post-navigation related-articles related-posts share-buttons sidebar-widget "
+    "site-footer site-header site-nav site-navigation social-links social-media social-share top-bar widget-area".split()
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
 def _is_aside(name: str, attributes: str) -> bool:
-    if name in ASIDE:
-        return True
+    if name in ASIDE or name in WHOLE:
+        return name in ASIDE
     said = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if "=" in attributes else ""
-    return not ASIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", said))
+    return not ASIDE_WORDS.isdisjoint(said.replace("_", "-").split())
 
 
 def page_lines(html: str) -> list[tuple[str, bool]]:
     """The lines of a page outside marked asides, and whether each is in an article or main element.
 
-    An end tag closes the nearest open element of its name with all that are
+    Marked elements around an article that is longer than all text outside
+    asides hold the page's main text, so they are no asides.
+    """
+    lines, hidden = _read_lines(html, frozenset())
+    size, around = max(hidden, key=lambda h: h[0], default=(0, frozenset()))
+    return _read_lines(html, around)[0] if size > sum(len(text) for text, _ in lines) else lines
+
+
+def _read_lines(html: str, no_asides: frozenset[int]) -> tuple[list[tuple[str, bool]], list[tuple[int, frozenset[int]]]]:
+    """The lines, and the length of each article inside asides with the places of those asides.
+
+    Elements at the places ``no_asides`` are none, whatever they are marked as.  An end tag closes the nearest open element of its name with all that are
     open inside it; one without such an element is ignored.  A page that is cut
     off ends there.
     """
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
-    open_elements: list[tuple[str, bool]] = []
+    open_elements: list[tuple[str, int]] = []
+    """Names, with the place of an aside or 0."""
+    hidden: list[tuple[int, frozenset[int]]] = []
     asides = articles = at = 0
 
     def end_line() -> None:
@@ -69,6 +87,8 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
         tag = TAG.search(html, at)
         if not asides:
             parts.append(html[at : tag.start() if tag else len(html)])
+        elif articles and hidden and len(hidden[-1][1]) == asides:
+            hidden[-1] = (hidden[-1][0] + len(" ".join(html[at : tag.start() if tag else len(html)].split())), hidden[-1][1])
         if not tag:
             break
         at = tag.end()
@@ -81,7 +101,7 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             if any(name == other for other, _ in open_elements):
                 while open_elements:
                     other, aside = open_elements.pop()
-                    asides -= aside
+                    asides -= aside > 0
                     articles -= other in ("article", "main")
                     if other == name:
                         break
@@ -89,12 +109,15 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif name not in VOID:
-            aside = _is_aside(name, tag[3])
+            aside = at if at not in no_asides and _is_aside(name, tag[3]) else 0
             open_elements.append((name, aside))
-            asides += aside
-            articles += name in ("article", "main")
+            asides += aside > 0
+            if name in ("article", "main"):
+                articles += 1
+                if asides:
+                    hidden.append((0, frozenset(place for _, place in open_elements if place)))
     end_line()
-    return lines
+    return lines, hidden
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:

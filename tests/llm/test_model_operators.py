@@ -85,6 +85,18 @@ def test_pages_lose_what_neighbours_share_and_keep_their_article(spark):
     assert shared_lines(list("abcbdab"), list("bdcaba")) and len(shared_lines(list("abcbdab"), list("bdcaba"))) == 4
 
 
+def test_articles_stay_whatever_their_surroundings_are_called(spark):
+    pages = [
+        '<body class="post no-sidebar"><article class="has-comments">text</article><div class="sidebar">x</div></body>',
+        '<body class="menu"><main id="header">text</main></body>',
+        '<body><form id="page"><div class="widget"><article>text<div class="ad">x</div></article></div></form>by</body>',
+        '<body><div>long text of the page</div><div class="comments"><article>reader</article></div></body>',
+    ]
+    rows = [(i, f"http://{i}.org/", html) for i, html in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in got] == ["text", "text", "text", "long text of the page"]
+
+
 def test_vector_search_recall_and_ties(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(1500, 16))
