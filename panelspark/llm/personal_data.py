@@ -129,6 +129,12 @@ def links(nodes: list[Candidate]) -> list[tuple[int, int, bool]]:
     return [(i, i + 1, False) for i in range(len(nodes) - 1)] + [(i, j, True) for i, j in sorted(similar)]
 
 
+def repeats(nodes: list[Candidate]) -> list[bool]:
+    """Whether each candidate is open and similar to one that is certainly personal data."""
+    known = {k for n in nodes if n.label not in (None, NONE) for k in n.keys}
+    return [n.label is None and not known.isdisjoint(n.keys) for n in nodes]
+
+
 @dataclass
 class SkipChainField:
     """Log potentials: of each label by shape, and of pairs of labels in the chain and across skips."""
@@ -141,6 +147,8 @@ class SkipChainField:
         """Each candidate's label probabilities after loopy sum-product message passing."""
         unknown = np.log(np.array([0.02] * NONE + [1 - 0.02 * NONE]))
         own = np.array([self.shapes.get(n.shape, unknown) if n.label is None else np.where(np.arange(NONE + 1) == n.label, 0, -50.0) for n in nodes])
+        # What repeats personal data is decided by its links: shapes were learned from candidates that stand alone.
+        own[repeats(nodes)] = -np.log(NONE + 1)
         pairs = links(nodes)
         if not pairs:
             return np.exp(own) / np.exp(own).sum(1, keepdims=True)
@@ -176,23 +184,30 @@ class SkipChainField:
 def fit_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_texts: int = SAMPLE_TEXTS) -> SkipChainField:
     """Fit the potentials piecewise, from label counts in at most ``sample_texts`` texts, taken in the order of a hash of their ids.
 
-    The patterns' findings are the labels.  Counts of shapes and of linked
-    pairs are summed by Spark; only the sums reach the driver.
+    The patterns' findings are the labels, and other candidates count as no
+    personal data unless they repeat a finding: those are unknown and left out.
+    How repeats agree is learned by hiding the marks, such as the plus sign, of
+    a copy of each labelled candidate, which makes a linked pair of one label.
+    Counts of shapes and of linked pairs are summed by Spark; only the sums
+    reach the driver.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter = Counter()
         for text in (t for batch in batches for t in batch[text_col] if t):
             nodes = candidates(text, certain_spans(text))
-            labels = [NONE if n.label is None else n.label for n in nodes]
-            found.update((n.shape, label, -1) for n, label in zip(nodes, labels))
-            found.update(("skip" if skip else "chain", labels[i], labels[j]) for i, j, skip in links(nodes))
+            labels = [None if unknown else NONE if n.label is None else n.label for n, unknown in zip(nodes, repeats(nodes))]
+            found.update((n.shape, label, -1) for n, label in zip(nodes, labels) if label is not None)
+            found.update(("skip", label, label) for label in labels if label is not None)
+            found.update(("skip" if skip else "chain", labels[i], labels[j]) for i, j, skip in links(nodes) if None not in (labels[i], labels[j]))
         yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["what", "a", "b", "n"])
 
     chosen = docs.select(id_col).distinct().orderBy(F.xxhash64(id_col), id_col).limit(sample_texts)
     sample = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
     model = SkipChainField()
     counts = {name: np.full((NONE + 1, NONE + 1), 0.1) for name in ("chain", "skip")}
+    # Similar candidates agree in kinds that the sample lacks, too.
+    counts["skip"] += 10 * np.eye(NONE + 1)
     shapes: dict[str, np.ndarray] = {}
     for row in sample.mapInPandas(count, "what string, a int, b int, n long").groupBy("what", "a", "b").agg(F.sum("n").alias("n")).collect():
         if row.b < 0:

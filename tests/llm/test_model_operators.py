@@ -45,11 +45,21 @@ def test_personal_data_is_found_where_it_repeats_without_its_marks(spark):
     got = {r.doc_id: r for r in find_personal_data(docs, field).collect()}
     assert [(s.kind, s.start, s.end) for s in got[0].certain] == [("email", 31, 40), ("phone", 5, 22)]
     assert {(s.kind, s.start) for s in got[20].found} >= {("email", 31), ("phone", 5)} and all(s.kind != "card" for s in got[20].found)
+    assert ("phone", len(full) + 8, len(full) + 19) in [tuple(s) for s in got[20].found]
     assert got[21].found == got[22].found == []
     masked = {r.doc_id: r.text for r in mask_personal_data(docs, field).collect()}
     assert masked[0] == "call <phone> or mail <email> now" and masked[21] is None and masked[22] == ""
 
 
+def test_repeats_are_found_where_most_documents_have_them(spark):
+    # Invented contact data and order numbers.
+    footer = "call +1 (487) 555-7209, abroad 14875557209"
+    texts = [f"{footer} order {20000000000 + 7919 * i}" if i % 3 == 0 else f"order {30000000000 + 7919 * i} came" for i in range(90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs, fit_field(docs)).collect()}
+    assert masked == {i: t.replace(footer, "call <phone>, abroad <phone>") for i, t in enumerate(texts)}
+
+
 def test_similar_documents_equal_brute_force(spark):
     rng = random.Random(2)
     base = [f"t{i}" for i in range(120)]
