@@ -7,8 +7,8 @@ passages that share an anchor can repeat each other.  Equal passages are
 settled by their first occurrence.  Different ones with the same anchor are
 compared through their Burrows-Wheeler transforms: each task sorts the
 suffixes of its own passages once, and the transforms of many tasks are then
-merged by refining how their rows interleave, two bytes a round.  After 50
-rounds rows in the same interval share 100 bytes; no suffix is sorted again.
+merged by refining how their rows interleave, until rows in the same interval
+share 100 bytes; no suffix is sorted again.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.storage import broadcast_if_small, in_small_batches, stored
+from panelspark.llm.storage import in_small_batches, stored
 from panelspark.sources.tables import read_table
 
 WINDOW = 100
@@ -29,7 +29,7 @@ ANCHOR = 32
 #: Bytes of text whose windows are hashed at once; longer texts are cut with an overlap.
 PIECE = 1_000_000
 #: Bytes of passages whose transforms are merged at once, about.
-MERGED = 4_000_000
+MERGED = 1_000_000
 #: Different passages of one anchor that are merged; the windows of more frequent anchors are compared by digest.
 MERGED_PASSAGES = 20_000
 #: Bytes that UTF-8 never uses, between passages and after the last one of a transform.
@@ -133,33 +133,40 @@ def shared_windows(transforms: list[tuple[np.ndarray, np.ndarray]], sizes: np.nd
     """Windows that occur more than once in the passages of several transforms: passage, start in it, and interval.
 
     ``sizes`` has the length of each passage, transform by transform.  The rows
-    of all transforms begin as one interval in any order.  A round moves each
-    row to that of two bytes earlier in its text, in the order of these bytes;
-    rows alone in their interval repeat nothing, nor do those before them, so
-    they are left out.
+    of all transforms first interleave by one byte.  A round goes from each row
+    to that of as many bytes earlier in its text as are known, within whose
+    interval it takes the place that its own order gives: so twice as many
+    bytes tell rows apart.  Rows alone in their interval repeat nothing, nor do
+    those before them, so they are left out.
     """
-    previous, pairs, ends, rows_before = [], [], [], 0
+    previous, first, ends, rows_before = [], [], [], 0
     for rows, marks in transforms:
+        order = rows.argsort(kind="stable")
         step = np.empty(len(rows), np.int32)
-        step[rows.argsort(kind="stable")] = np.arange(len(rows), dtype=np.int32)
-        pairs.append(rows[step].astype(np.uint16) << np.uint16(8) | rows)
-        previous.append(step + rows_before)
+        step[order] = np.arange(rows_before, rows_before + len(rows), dtype=np.int32)
+        previous.append(step)
+        first.append(rows[order])
         ends.append(marks + rows_before)
         rows_before += len(rows)
-    previous, pairs, ends = np.concatenate(previous), np.concatenate(pairs), np.concatenate(ends)
-    two_before = previous[previous]
-    rows, interval = np.arange(rows_before, dtype=np.int32), np.zeros(rows_before, np.int32)
-    for _ in range(WINDOW // 2):
-        pair = pairs[rows]
-        order = pair.argsort(kind="stable")
-        rows, pair, interval = two_before[rows[order]], pair[order], interval[order]
-        new = np.concatenate([[True], (pair[1:] != pair[:-1]) | (interval[1:] != interval[:-1]), [True]])
-        kept = ~(new[:-1] & new[1:])
-        rows, interval = rows[kept], np.cumsum(new[:-1], dtype=np.int32)[kept]
-        if not len(rows):
-            break
-    interval_of = np.full(rows_before, -1, np.int32)
-    interval_of[rows] = interval
+    previous, first, ends = np.concatenate(previous), np.concatenate(first), np.concatenate(ends)
+    back = {1: previous}
+    interval_of, rows, known = first.astype(np.int64), first.argsort(kind="stable"), 1
+    while known < WINDOW:
+        step = min(known, WINDOW - known)
+        if step not in back:
+            longest = max(s for s in back if s < step)
+            back[step] = back[longest][back[step - longest]]
+        earlier, after = back[step][rows], interval_of[rows]
+        own = interval_of[earlier]
+        order = np.flatnonzero(own >= 0)
+        order = np.sort(own[order] << 32 | order) & 0xFFFFFFFF
+        rows, own, after = earlier[order], own[order], after[order]
+        new = np.concatenate([[True], (own[1:] != own[:-1]) | (after[1:] != after[:-1]), [True]])[: len(rows) + 1]
+        shared = ~(new[:-1] & new[1:])
+        interval_of[:] = -1
+        rows = rows[shared]
+        interval_of[rows] = np.cumsum(new[:-1])[shared]
+        known += step
     # From each passage's end, go back through all passages at once.
     found = []
     passages = np.arange(len(sizes))
@@ -183,9 +190,10 @@ def _runs(places: pd.DataFrame) -> pd.DataFrame:
 
 
 def _with_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Documents as bytes; ``version`` tells rows that share an id apart by their text."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))), "_version": F.xxhash64(text), "_bytes": text.cast("binary")})
+    """Documents as bytes; where ids repeat, ``_version`` tells rows that share one apart by their text."""
+    text, own_id = F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
+    repeated = docs.groupBy(own_id.alias("_id")).count().where("count > 1").limit(1).count()
+    return docs.withColumns({"_id": own_id, "_version": F.xxhash64(text) if repeated else F.lit(0).cast("long"), "_bytes": text.cast("binary")})
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
@@ -198,24 +206,23 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": own["_id"].to_numpy(), "version": own["_version"].to_numpy()}).join(found.drop(columns="text").reset_index(drop=True))
 
     passages = in_small_batches(docs).where(F.length("_bytes") >= WINDOW).select("_id", "_version", "_bytes").mapInPandas(find, PASSAGE_TYPE)
-    anchors = passages.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("varied")).where("n > 1")
-    shared = stored(passages.join(broadcast_if_small(anchors.drop("n")), "anchor"), "shared-passages")
+    # These joins and groups are keyed by hashes; nothing here is small at every size, so nothing is broadcast.
+    repeated = passages.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = stored(passages.join(repeated, "anchor"), "shared-passages")
     place = F.struct("doc_id", "version", "start")
-    firsts = stored(shared.groupBy("anchor", "content", "varied").agg(F.min(place).alias("first"), F.min("size").alias("size"), F.count("*").alias("n")), "first-passages")
-    copied = broadcast_if_small(firsts.where("n > 1").select("anchor", "content", "first"))
+    firsts = stored(shared.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.min("size").alias("size"), F.count("*").alias("n")), "first-passages")
+    copied = firsts.where("n > 1").select("anchor", "content", "first")
     later = shared.join(copied, ["anchor", "content"]).where(place != F.col("first")).select("doc_id", "version", "start", "size")
 
-    varied = firsts.where("varied").select("anchor", "first.*", "size")
-    frequent = varied.groupBy("anchor").count().where(F.col("count") > MERGED_PASSAGES).select("anchor", F.lit(True).alias("frequent"))
-    wanted = varied.join(broadcast_if_small(frequent), "anchor", "left").groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
+    varied = firsts.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > MERGED_PASSAGES).alias("frequent"))
+    wanted = firsts.select("anchor", "first.*", "size").join(varied, "anchor").groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
     wanted = wanted.agg(F.collect_list(F.struct("anchor", "start", "size", "frequent")).alias("wanted"))
-    texts = docs.select("_id", "_version", "_bytes").join(broadcast_if_small(wanted), ["_id", "_version"])
-    one = F.explode("wanted").alias("p")
-    cut = texts.select("_id", "_version", "_bytes", one).select(
+    texts = docs.select("_id", "_version", "_bytes").join(wanted, ["_id", "_version"]).select("_id", "_version", "_bytes", F.explode("wanted").alias("p"))
+    cut = texts.select(
         F.col("_id").alias("doc_id"), F.col("_version").alias("version"), "p.*", F.substring("_bytes", F.col("p.start").cast("int") + 1, F.col("p.size")).alias("passage")
     )
-    cut = stored(cut.dropDuplicates(["doc_id", "version", "start"]), "varied-passages")
-    return later.unionByName(_merged(cut.where("frequent is null"))).unionByName(_by_digest(cut.where("frequent")))
+    cut = stored(cut, "varied-passages")
+    return later.unionByName(_merged(cut.where("not frequent"))).unionByName(_by_digest(cut.where("frequent")))
 
 
 def _merged(passages: DataFrame) -> DataFrame:
@@ -238,7 +245,8 @@ def _merged(passages: DataFrame) -> DataFrame:
         transforms = [(np.frombuffer(r, np.uint8), np.frombuffer(m, np.int64)) for r, m in zip(group["rows"], group["marks"])]
         passage, at, interval = shared_windows(transforms, size)
         windows = pd.DataFrame({"doc_id": doc_id[passage], "version": version[passage], "start": start[passage] + at, "interval": interval})
-        windows = windows.sort_values(["interval", "doc_id", "version", "start"])
+        # Repeated rows give the same windows again.
+        windows = windows.sort_values(["interval", "doc_id", "version", "start"]).drop_duplicates()
         return _runs(windows[windows["interval"].duplicated()])
 
     binary = "group long, rows binary, marks binary, doc_id binary, version binary, start binary, size binary"
@@ -293,7 +301,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             out.append(([{"start": a, "end": b} for a, b in spans], kept))
         return pd.DataFrame(out, columns=["removed", "kept"])
 
-    result = keyed.join(broadcast_if_small(ranges), ["_id", "_version"], "left").withColumn("_result", remove("_bytes", "_ranges"))
+    result = keyed.join(ranges, ["_id", "_version"], "left").withColumn("_result", remove("_bytes", "_ranges"))
     return result.select(*[c for c in docs.columns if c not in ("removed", "kept")], "_result.removed", "_result.kept")
 
 
