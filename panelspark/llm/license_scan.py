@@ -7,8 +7,8 @@ some window holds all of any occurrence.  Each MinHash value is a band of its
 own: a window that holds a whole known text shares at least a sixth of its
 shingles with it, so one of 64 bands collides with a probability of
 1 - (5/6)^64 > 0.99999.  Retrieved texts are then verified by how many of their
-shingles the window really contains.  Windows with too few shingles of the
-group's texts are passed over by a bit filter.  Only Spark's own functions are
+shingles the window really contains.  A bit filter passes over windows with too
+few shingles of known texts.  Only Spark's own functions are
 used.
 """
 
@@ -98,7 +98,6 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, contained: float = CONTAI
         for w in sorted(set(widths.values()))
     ]
     templates = stored(reduce(DataFrame.union, by_width).coalesce(1), "known-licenses")
-    tests = {n: hash_filter(templates.where(F.col("length") == n).select(F.explode("wanted").alias("h"))) for n in widths}
     fewest = {r.length: r.n for r in templates.groupBy("length").agg(F.min(F.size("wanted")).alias("n")).collect()}
     any_notice = {}
     for width in set(widths.values()):
@@ -116,22 +115,25 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, contained: float = CONTAI
         {f"found{w}": F.filter(starts(F.col("words"), w), lambda i: test(F.get(f"shingles{w}", i))) for w, test in any_notice.items()}
     )
 
-    def windows(n: int) -> Column:
-        """Windows of 2n words, one beginning every n words, that may hold enough shingles of a notice of the group."""
-        width = widths[n]
-        found = F.filter(f"found{width}", lambda i: tests[n](F.get(f"shingles{width}", i)))
-        # The first of enough shingles in a window has the last of them less than a window away.
-        enough = max(1, math.ceil(contained * fewest[n] - 1e-9))
-        if enough > 1:
-            last = F.slice(found, enough, F.greatest(F.size(found), F.lit(1)))
-            found = F.array_compact(F.zip_with(found, last, lambda i, j: F.when(j - i < 2 * n, i)))
-        places = F.array_distinct(F.flatten(F.transform(found, lambda i: F.array(F.floor(i / n), F.greatest(F.floor(i / n) - 1, F.lit(0))))))
-        return F.transform(
-            places,
-            lambda p: F.struct(F.lit(n).alias("length"), F.array_distinct(F.slice(f"shingles{width}", (p * n).cast("int") + 1, 2 * n - width + 1)).alias("shingles")),
-        )
-
-    scanned = split.select("doc_id", "row", F.explode_outer(reduce(F.concat, map(windows, widths))).alias("w"))
+    def windows(width: int) -> Column:
+        """For each group with shingles of ``width`` words, the windows that may hold enough shingles of its notices.
+
+        Windows have twice the group's longest length n and begin every n words.
+        """
+        found = F.col(f"found{width}")
+
+        def of_group(group: Column) -> Column:
+            # The first of enough shingles in a window has the last of them less than a window away.
+            last = F.slice(found, group.enough, F.greatest(F.size(found), F.lit(1)))
+            first = F.array_compact(F.zip_with(found, last, lambda i, j: F.when(j - i < 2 * group.n, i)))
+            places = F.array_distinct(F.flatten(F.transform(first, lambda i: F.array(F.floor(i / group.n), F.greatest(F.floor(i / group.n) - 1, F.lit(0))))))
+            shingles = lambda p: F.array_distinct(F.slice(f"shingles{width}", (p * group.n).cast("int") + 1, 2 * group.n - width + 1))
+            return F.transform(places, lambda p: F.struct(group.n.alias("length"), shingles(p).alias("shingles")))
+
+        enough = {n: max(1, math.ceil(contained * fewest[n] - 1e-9)) for n in widths if widths[n] == width}
+        return F.flatten(F.transform(F.array(*[F.struct(F.lit(n).alias("n"), F.lit(e).alias("enough")) for n, e in enough.items()]), of_group))
+
+    scanned = split.select("doc_id", "row", F.explode_outer(reduce(F.concat, map(windows, any_notice))).alias("w"))
     scanned = scanned.select("doc_id", "row", "w.length", "w.shingles", _min_hashes(F.col("w.shingles")).alias("signature"))
     hashed = scanned.select("*", F.posexplode_outer("signature").alias("band", "hash"))
     retrieved = hashed.join(broadcast_if_small(bands), ["length", "band", "hash"], "left").join(broadcast_if_small(templates), "template", "left")

@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold the main text, whatever their class, id or role says.
 WHOLE = {"html", "body", "main", "article"}
+#: Elements that may hold the text of a page without an article, although they are marked as asides.
+BLOCKS = {"form", "div", "section"}
 #: Names in an element's class, id or role that say the same as the elements in ASIDE.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header "
@@ -57,15 +60,19 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
     """The lines of a page outside marked asides, and whether each is in an article or main element.
 
     Marked elements around an article that is longer than all text outside
-    asides hold the page's main text, so they are no asides.
+    asides hold the page's main text, so they are no asides.  Nor is the longest
+    one of a page that has no text outside them, unless it is a menu, a footer
+    or the like by its own name.
     """
     lines, hidden = _read_lines(html, frozenset())
+    if not lines:
+        hidden = [h for h in hidden if h[0]] or _read_lines(html, frozenset(), blocks=True)[1]
     size, around = max(hidden, key=lambda h: h[0], default=(0, frozenset()))
     return _read_lines(html, around)[0] if size > sum(len(text) for text, _ in lines) else lines
 
 
-def _read_lines(html: str, no_asides: frozenset[int]) -> tuple[list[tuple[str, bool]], list[tuple[int, frozenset[int]]]]:
-    """The lines, and the length of each article inside asides with the places of those asides.
+def _read_lines(html: str, no_asides: frozenset[int], blocks: bool = False) -> tuple[list[tuple[str, bool]], list[tuple[int, frozenset[int]]]]:
+    """The lines, and the length of each article (or with ``blocks`` of each form, div and section) inside asides with the places of those asides.
 
     Elements at the places ``no_asides`` are none, whatever they are marked as.  An end tag closes the nearest open element of its name with all that are
     open inside it; one without such an element is ignored.  A page that is cut
@@ -102,17 +109,19 @@ def _read_lines(html: str, no_asides: frozenset[int]) -> tuple[list[tuple[str, b
                 while open_elements:
                     other, aside = open_elements.pop()
                     asides -= aside > 0
-                    articles -= other in ("article", "main")
+                    articles -= other in (BLOCKS if blocks else ("article", "main"))
                     if other == name:
                         break
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif name not in VOID:
-            aside = at if at not in no_asides and _is_aside(name, tag[3]) else 0
+            # An article's own header holds its heading.
+            own_header = name == "header" and articles > 0
+            aside = at if at not in no_asides and not own_header and _is_aside(name, tag[3]) else 0
             open_elements.append((name, aside))
             asides += aside > 0
-            if name in ("article", "main"):
+            if name in (BLOCKS if blocks else ("article", "main")):
                 articles += 1
                 if asides:
                     hidden.append((0, frozenset(place for _, place in open_elements if place)))
@@ -174,16 +183,21 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         return html.map(lambda h: zlib.compress((h or "").encode(), 1))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = None
-        for batch in batches:
-            texts = []
-            rows = [(h, page_lines(zlib.decompress(p).decode())) for h, p in zip(batch["host"], batch["packed"])]
-            for i, (host, lines) in enumerate(rows):
-                after = rows[i + 1] if i + 1 < len(rows) else None
-                near = next((n[1] for n in (before, after) if n and host and n[0] == host), [])
-                texts.append(main_text(lines, near))
-                before = (host, lines)
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
+        """Texts in the pages' order, each one page late, so that the next page is known."""
+        before = page = None
+        for batch in chain(batches, [None]):
+            following = [None] if batch is None else (
+                (i, u, h, page_lines(zlib.decompress(p).decode())) for i, u, h, p in zip(batch["page_id"], batch["url"], batch["host"], batch["packed"])
+            )
+            out = []
+            for after in following:
+                if page:
+                    page_id, url, host, lines = page
+                    near = next((n[3] for n in (before, after) if n and host and n[2] == host), [])
+                    text = main_text(lines, near)
+                    out.append((page_id, url, text, len(text)))
+                before, page = page, after
+            yield pd.DataFrame(out, columns=["page_id", "url", "text", "n_chars"]).astype({"page_id": "Int64", "n_chars": "Int64"})
 
     place = F.regexp_extract("url", r"^(?:[a-zA-Z][^:/?#]*:)?//([^/?#]*)([^?#]*)", 1), F.regexp_extract("url", r"^(?:[^:/?#]+:)?//[^/?#]*([^?#]*)", 1)
     rows = in_small_batches(pages).select("page_id", "url", F.lower(place[0]).alias("host"), place[1].alias("path"), packed("html").alias("packed"))

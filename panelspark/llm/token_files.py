@@ -15,9 +15,9 @@ import json
 import os
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, islice, pairwise
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pandas as pd
@@ -32,41 +32,80 @@ from panelspark.sources.tables import read_table
 
 TABLE_WORDS = 1_000_000
 TEXTS_AT_ONCE = 100
-#: Where byte-level BPE always starts a token: at a single space between two words, and at a point, comma or line
-#: break after a letter.  Text between such places is encoded apart.
-TOKEN_START = re.compile(r"(?<=\S)(?= \S)|(?<=[^\W\d_])(?=[.,\n])")
+WORDS_AT_ONCE = 1000
+#: Byte-level BPE always starts a token at a single space between two words.  Text between such places is encoded apart.
+TOKEN_START = re.compile(r"(?<=\S)(?= \S)")
 #: Stands for a null document id in the files.
 NO_ID = np.iinfo(np.int64).min
 
 
-class WordTable(dict):
-    """Bytes of the ids of each distinct word, with the space before it if there is one."""
+class WordTable:
+    """Bytes of the ids of each distinct word that a space precedes, and of other parts of texts."""
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        # The fast form leaves out positions in the text, which the files don't hold.
-        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(encoded), self.dtype).tobytes()
-        ends = accumulate((len(ids) * self.dtype.itemsize for ids in encoded), initial=0)
-        return [flat[start:end] for start, end in pairwise(ends)]
+        (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The bytes of each text's ids."""
         texts = iter(texts)
         while some := list(islice(texts, TEXTS_AT_ONCE)):
-            split = [TOKEN_START.split(text) if text else [] for text in some]
-            distinct = {w for words in split for w in words}
-            new = [w for w in distinct if w not in self]
-            if len(self) + len(new) > TABLE_WORDS:
-                self.clear()
-                new = list(distinct)
-            self.update(zip(new, self.ids(new)))
-            for words in split:
-                yield b"".join(map(self.__getitem__, words))
+            split = [self._split(text) if text else ([], []) for text in some]
+            self._learn(self.words, set(chain.from_iterable(words for words, _ in split)), self._word_ids)
+            self._learn(self.parts, {part for _, parts in split for _, part in parts}, self._part_ids)
+            for words, parts in split:
+                encoded, at, out = list(map(self.words.__getitem__, words)), 0, []
+                for place, part in parts:
+                    out += encoded[at:place]
+                    out.append(self.parts[part])
+                    at = place
+                yield b"".join(out + encoded[at:])
+
+    @staticmethod
+    def _learn(table: dict[str, bytes], needed: set[str], ids: Callable[[list[str]], Iterable[bytes]]) -> None:
+        new = [w for w in needed if w not in table]
+        if len(table) + len(new) > TABLE_WORDS:
+            table.clear()
+            new = list(needed)
+        table.update(zip(new, ids(new)))
+
+    @staticmethod
+    def _split(text: str) -> tuple[list[str], list[tuple[int, str]]]:
+        """The words after a single space, and all other parts with the number of such words before them.
+
+        A single line break between words is a token of its own, and the word
+        after it has no space before it, like the first word of a text.  Texts
+        with other white space are split by ``TOKEN_START`` into parts only.
+        """
+        words = text.split()
+        if " ".join(words) != text.replace("\n", " "):
+            return [], [(0, part) for part in TOKEN_START.split(text)]
+        parts, at = [], 0
+        for i, line in enumerate(text.split("\n")):
+            after_space = line.count(" ")
+            parts.append((at, "\n" + words[at] if i else words[at]))
+            del words[at]
+            at += after_space
+        return words, parts
+
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Words are encoded as the ends of lines: one call for many of them, and line breaks show where each one's ids end."""
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            lines = "".join(f" {word}\n" for word in words[first : first + WORDS_AT_ONCE])
+            ids = np.array(self.tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids, self.dtype)
+            flat, size, start = ids.tobytes(), self.dtype.itemsize, 0
+            for end in (np.flatnonzero(ids == self.line_break) * size).tolist():
+                yield flat[start:end]
+                start = end + size
+
+    def _part_ids(self, parts: list[str]) -> list[bytes]:
+        # The fast form leaves out positions in the text, which the files don't hold.
+        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return [np.array(x.ids, self.dtype).tobytes() for x in encoded]
 
 
 @lru_cache(maxsize=2)

@@ -28,7 +28,7 @@ from panelspark.sources.tables import read_table
 WORDS = re.compile(r"[^\W_]+")
 #: Lengths of word beginnings that are features, next to the whole word.
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
-#: Terms of one kind that a counterfactual swaps for each other.
+#: Terms of one kind that a counterfactual swaps for each other: English, German, French and Spanish.
 IDENTITY_TERMS = [
     ["women", "men"],
     ["woman", "man"],
@@ -38,6 +38,19 @@ IDENTITY_TERMS = [
     ["gay", "lesbian", "bisexual", "straight", "transgender"],
     ["african", "european", "american", "arab", "chinese", "mexican"],
     ["immigrants", "refugees", "foreigners", "locals"],
+    ["frauen", "männer"],
+    ["muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"],
+    ["schwarze", "weiße", "asiaten", "araber", "afrikaner", "europäer"],
+    ["schwule", "lesben", "bisexuelle"],
+    ["einwanderer", "flüchtlinge", "ausländer", "einheimische"],
+    ["femmes", "hommes"],
+    ["musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"],
+    ["noirs", "blancs", "asiatiques", "arabes", "africains", "européens"],
+    ["immigrés", "réfugiés", "étrangers"],
+    ["mujeres", "hombres"],
+    ["musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"],
+    ["negros", "blancos", "asiáticos", "árabes", "africanos", "europeos"],
+    ["inmigrantes", "refugiados", "extranjeros"],
 ]
 #: Labelled texts of each class that the classifier is fitted on, at most.
 SAMPLE_TEXTS = 6000
@@ -80,18 +93,19 @@ class ToxicityModel:
 
 
 def _class_counts(sample: DataFrame) -> DataFrame:
-    """In how many texts of each class each feature occurs, if it does in two of a batch."""
+    """In how many texts of each class each feature occurs, if it does in more than one."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = {0: Counter(), 1: Counter()}
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 found[toxic].update({f for w in set(words_of(text)) for f in features_of(w)})
-            names = [f for f in found[0].keys() | found[1].keys() if found[0][f] + found[1][f] > 1]
-            yield pd.DataFrame({"feature": names, "clean": [found[0][f] for f in names], "toxic": [found[1][f] for f in names]})
+            names = list(found[0].keys() | found[1].keys())
+            counts = [np.array([found[toxic][f] for f in names], np.int64) for toxic in (0, 1)]
+            yield pd.DataFrame({"feature": pd.Series(names, dtype="string"), "clean": counts[0], "toxic": counts[1]})
 
     counted = sample.mapInPandas(count, "feature string, clean long, toxic long")
-    return counted.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    return counted.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic > 1")
 
 
 def fit_toxicity_model(
@@ -106,13 +120,13 @@ def fit_toxicity_model(
     """Fit on ``labelled`` (``text``, ``toxic`` 0 or 1), of which at most ``sample_texts`` a class should be given.
 
     The features are those that tell the classes apart best by their counts.
-    Rows with a null label don't count; without rows of both classes an error
-    is raised.
+    Rows with a null label don't count.  Without rows of both classes there is
+    nothing to learn: every text then gets the score 0.5.
     """
     labelled = in_small_batches(labelled).where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
-        raise ValueError("toxic and clean texts are needed to learn from")
+        return ToxicityModel({}, 0.0)
     share = [(F.col(c) + 0.5) / (sizes[i] + 1.0) for i, c in enumerate(("clean", "toxic"))]
     telling = F.abs(F.log(share[1] / share[0])) * F.sqrt(F.greatest(*share))
     names = [r.feature for r in _class_counts(labelled).orderBy(telling.desc(), "feature").limit(n_features).collect()]

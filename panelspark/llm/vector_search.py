@@ -1,6 +1,6 @@
 """Approximate nearest neighbours through robustly pruned graphs.
 
-Distinct vectors are dealt at random into shards of a few thousand.  Each shard
+Distinct vectors are dealt at random into shards that fit in a task.  Each shard
 gets a directed graph: greedy searches propose a vector's neighbours, and
 pruning keeps an edge only if no kept neighbour is much closer to its target,
 so edges lead in different directions and a search reaches every region.  A
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panelspark.llm.storage import stored
 from panelspark.sources.tables import read_table
 
-SHARD_VECTORS = 4000
+SHARD_VECTORS = 16_000
 #: Queries that walk a shard's graph side by side.
 QUERY_BLOCK = 500
 
@@ -170,9 +170,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, setting
             wanted = np.array([q["vector"] for q in visit.queries], np.float64)
             found, _ = beam_search(points.astype(np.float32), graph, visit.start, wanted.astype(np.float32), settings.search_beam)
             rows = []
-            for query, vector, near in zip(own, wanted, found[:, : k + 2]):
+            for query, vector, near in zip(own, wanted, found):
                 near = near[near >= 0]
                 far = np.sqrt(((points[near] - vector) ** 2).sum(1))
+                # The query itself may be among them, and all at the last distance are tied.
+                tied = far <= np.partition(far, min(k, len(far) - 1))[min(k, len(far) - 1)]
+                near, far = near[tied], far[tied]
                 answers = sorted((d, i) for d, place in zip(far.tolist(), near) for i in ids[place].tolist() if i != query)
                 rows += [(query, i, d) for d, i in answers[:k]]
             yield pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from panelspark.llm.jaccard_join import similar_documents
@@ -33,8 +32,16 @@ def test_classifier_learns_insults_and_not_the_groups_they_name(spark):
     held_out = [(i, text(i % 2)) for i in range(200)] + [(200, None), (202, ""), (204, "quiet " * 20000)]
     scored = score_toxicity(spark.createDataFrame(held_out, DOCS).withColumn("score", F.lit("clashing name")), fair).collect()
     assert all((r.score >= 0.7) == (r.doc_id % 2 == 1) for r in scored) and len(scored) == 203
-    with pytest.raises(ValueError, match="toxic and clean"):
-        fit_toxicity_model(labelled.where("toxic = 0"))
+    one_class = fit_toxicity_model(labelled.where("toxic = 0"))
+    assert {r.score for r in score_toxicity(labelled, one_class).collect()} == {0.5}
+    assert score_toxicity(labelled.limit(0), fit_toxicity_model(labelled.limit(0))).count() == 0
+
+
+def test_a_last_batch_of_one_text_counts_too(spark):
+    # Made-up insults; the batches that Python gets have a thousand rows.
+    rows = [("idiot word" if i % 2 else "kind word", i % 2) for i in range(1001)]
+    model = fit_toxicity_model(spark.createDataFrame(rows, "text string, toxic int").coalesce(1))
+    assert model.weights["=idiot"] > 1 and model.weights["=kind"] < -1 and abs(model.weights.get("=word", 0)) < 0.2
 
 
 def test_personal_data_is_found_where_it_repeats_without_its_marks(spark):
@@ -123,3 +130,33 @@ def test_vector_search_recall_and_ties(spark):
         hits += len(set(best) & set(got[q]))
     assert hits >= 0.95 * 750 and got[0] == list(range(1200, 1210)) and 2000 not in got
     assert nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_tied_vectors_go_by_id(spark):
+    points = np.array([(x, y, z) for x in range(1, 10) for y in range(9) for z in range(9)], float)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, vector array<double>")
+    got: dict[int, list] = {}
+    for r in nearest_vectors(vectors, vectors.where("vec_id % 10 = 0")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    assert len(got) == 73
+    for query, found in got.items():
+        far = np.sqrt(((points - points[query]) ** 2).sum(1))
+        assert found == [(i, far[i]) for i in np.lexsort((np.arange(len(far)), far)) if i != query][:10]
+
+
+def test_neighbours_in_different_batches_are_compared(spark):
+    rows = [(i, f"http://a.org/{i:05d}", f"<p>Our site</p><p>page {i}</p>") for i in range(2001)] + [(3000, "http://b.org/", "<p>Our site</p>")]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    assert {r.page_id: r.text for r in got} == {**{i: f"page {i}" for i in range(2001)}, 3000: "Our site"}
+
+
+def test_headings_and_forms_that_hold_the_text_stay(spark):
+    pages = [
+        "<header>site</header><article><header><h1>Head</h1></header><p>text</p></article>",
+        "<nav>menu</nav><form><div>all of the text</div></form>",
+        "<div class='post share'>text</div><footer>a longer line about the site</footer>",
+    ]
+    rows = [(i, f"http://{i}.org/", html) for i, html in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in got] == ["Head text", "all of the text", "text"]
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

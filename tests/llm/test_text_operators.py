@@ -21,7 +21,7 @@ WORDS = [f"w{i}" for i in range(40)]
 #: Null, empty and blank texts, repeated rows, a null id, marks of the tokenizers, and one long text.
 ODD = [
     (1, None), (2, ""), (3, "  two  spaces "), (4, "Some words, more words.\nEnd"), (4, "Some words, more words.\nEnd"),
-    (None, "no id"), (5, "▁mark <s> é漢😀 <|endoftext|> it's"), (6, "long " * 30000),
+    (None, "no id"), (5, "▁mark <s> é漢😀 <|endoftext|> it's"), (6, "long " * 30000), (7, "tab\t \t end\n\nof \r\nlines \n"), (8, "one\ntwo three\nfour"),
 ]
 
 
