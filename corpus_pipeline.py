@@ -3,6 +3,11 @@
 Each stage takes what the stage before kept.  ``run`` writes every stage's
 documents to the shared folder and reads them again, so a stage that fails can
 be repeated without those before it.
+
+Null and empty texts pass through all stages: they aren't toxic, resemble
+nothing, and have no personal data and no pieces.  Rows that share an id stay
+or go together.  Without labels of both classes no document is toxic, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
