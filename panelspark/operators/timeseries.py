@@ -119,6 +119,50 @@ def extrapolate_by_model(
     return staged.withColumn(out, value).drop("_first", "_lastp")
 
 
+def follow_trend(
+    df: DataFrame,
+    partition: Sequence[str],
+    time_col: str,
+    value_col: str,
+    trend_col: str,
+    out: str = "filled",
+    longest_gap: int | None = None,
+) -> DataFrame:
+    """Complete a series along a trend, so that it still meets every known value.
+
+    After a known point (t0, v0) the series goes on as ``v0 * m(t) / m(t0)``,
+    with ``m`` the trend on the row of that date.  What this misses the next
+    known point by is spread evenly over the time between the two.  Before the
+    first known point the trend is followed back from it.  A missing or zero
+    trend gives null.  Gaps of more than ``longest_gap`` days stay empty, if it
+    is given; known values always stay.
+    """
+    t, m = _time_number(df, time_col), F.col(trend_col).cast("double")
+    point = F.when(F.col(value_col).isNotNull(), F.struct(t.alias("t"), F.col(value_col).cast("double").alias("v"), m.alias("m")))
+    w = Window.partitionBy(*partition).orderBy(time_col)
+    staged = df.withColumns(
+        {
+            "_t": t,
+            "_p": F.last(point, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+            "_n": F.first(point, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)),
+        }
+    )
+
+    def along(start: str, to: Column) -> Column:
+        return F.when((to != 0) & (F.col(f"{start}.m") != 0), F.col(f"{start}.v") * to / F.col(f"{start}.m"))
+
+    passed = (F.col("_t") - F.col("_p.t")) / (F.col("_n.t") - F.col("_p.t"))
+    between = along("_p", m) + (F.col("_n.v") - along("_p", F.col("_n.m"))) * passed
+    if longest_gap is not None:
+        between = F.when(F.col("_n.t") - F.col("_p.t") <= longest_gap, between)
+    filled = (
+        F.when(F.col(value_col).isNotNull(), F.col(value_col).cast("double"))
+        .when(F.col("_p").isNotNull() & F.col("_n").isNotNull(), between)
+        .otherwise(F.coalesce(along("_p", m), along("_n", m)))
+    )
+    return staged.withColumn(out, filled).drop("_t", "_p", "_n")
+
+
 def rolling_mean_days(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -173,6 +173,29 @@ def coverage_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def area_engagement_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per area and month the places that won or lost a workplace account, and those that won one since January.
+
+    A place is compared with its own month before, whatever area it was in
+    then.  One that leaves the register counts as no loss.
+    """
+    place = Window.partitionBy("location_id").orderBy("snapshot_date")
+    covered = F.col("in_workplace_data")
+    before = F.coalesce(F.lag("in_workplace_data").over(place), F.lit(False))
+    changes = coverage_merge(spark, base_dir).select(
+        "local_authority", "snapshot_date", (covered & ~before).cast("int").alias("_gain"), (~covered & before).cast("int").alias("_loss")
+    )
+    monthly = changes.groupBy("local_authority", "snapshot_date").agg(F.sum("_gain").alias("new_registrations"), F.sum("_loss").alias("_lost"))
+    year = Window.partitionBy("local_authority", F.year("snapshot_date")).orderBy("snapshot_date")
+    return monthly.select(
+        "local_authority",
+        "snapshot_date",
+        (F.col("new_registrations") - F.col("_lost")).alias("accounts_change"),
+        "new_registrations",
+        F.sum("new_registrations").over(year).alias("new_registrations_ytd"),
+    )
+
+
 def archive_estimates(spark: SparkSession, base_dir: str, run_time=None) -> DataFrame:
     """Annual (April) and recent monthly panel rows, stamped with the run time.
 

@@ -21,6 +21,10 @@ ROLLING_YEARS = 3
 CARERS_EMPLOYING_SHARE = 0.0063872289536592
 # Service users employing self-employed staff per service user (survey value).
 SELF_EMPLOYED_PER_SERVICE_USER = 0.0179487641096729
+# Numbers of staff in survey answers that are plausible, least and most.
+PLAUSIBLE_STAFF = (1, 9)
+# Published staff per employer of survey years without usable answers.
+PUBLISHED_STAFF = {2011: 1.98, 2012: 1.98, 2013: 1.98, 2015: 2.0, 2016: 2.01, 2018: 1.96}
 # A proportion further than this from its area's mean is an outlier.
 OUTLIER_DISTANCE = 0.3
 # An area's only known proportion is implausible outside these bounds.
@@ -115,12 +119,16 @@ def estimate_payments(prepared: DataFrame) -> DataFrame:
     """Estimated service users employing staff per area and year.
 
     Proportion: known, else ratio extrapolation following the national mean,
-    else interpolation, else the national mean of the year; smoothed by a
-    three-year rolling mean and applied to service users during the year.
+    else interpolation, else the national mean of the year, else that of all
+    years; smoothed by a three-year rolling mean and applied to service users
+    during the year.  No proportion exceeds 1.
     """
     yearly = prepared.groupBy("year").agg(F.avg("proportion_cleaned").alias("_national"))
+    overall = yearly.agg(F.coalesce(F.avg("_national"), F.lit(0.0)).alias("_overall"))
+    yearly = yearly.crossJoin(F.broadcast(overall)).select("year", F.coalesce("_national", "_overall").alias("_national"))
     staged = prepared.join(F.broadcast(yearly), "year", "left")
     staged = extrapolate_by_model(staged, ["area"], "year", "proportion_cleaned", "_national", "_extrap")
+    staged = staged.withColumn("_extrap", F.least("_extrap", F.lit(1.0)))
     estimate = F.coalesce(
         F.col("proportion_cleaned"), F.col("_extrap"), F.col("proportion_filled"), F.col("_national")
     )
@@ -151,20 +159,57 @@ def direct_payments_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     return estimate_payments(prepare_payments(read_payments(spark, base_dir)))
 
 
-def direct_payments_national_summary(estimates: DataFrame) -> DataFrame:
-    return estimates.groupBy("year").agg(
-        *[
-            F.sum(c).cast("float").alias(c)
-            for c in (
-                "su_dpr_salt",
-                "service_users_employing_staff",
-                "service_users_with_self_employed_staff",
-                "total_employing_staff",
-            )
-        ]
+def posts_per_employer(survey: DataFrame) -> DataFrame:
+    """Posts per person who employs their own staff: ``year`` and ``posts_per_employer``.
+
+    A survey describes the year before it.  Its ratio is the mean of plausible
+    answers, or where it has none the published one.  The result is the mean of
+    the ratios of a year and the two years before, as far as they exist.
+    """
+    answers = survey.where(F.col("total_staff").between(*PLAUSIBLE_STAFF)).groupBy("year").agg(F.avg("total_staff").alias("_answered"))
+    published = survey.sparkSession.createDataFrame(list(PUBLISHED_STAFF.items()), "year int, _published double")
+    ratios = answers.join(published, "year", "full_outer").select((F.col("year") - 1).alias("year"), F.coalesce("_answered", "_published").alias("_ratio"))
+    # One row a year; the window spans years, not rows, because some have no ratio.
+    recent = Window.orderBy("year").rangeBetween(-(ROLLING_YEARS - 1), 0)
+    return ratios.select(F.col("year").cast("int").alias("year"), F.avg("_ratio").over(recent).alias("posts_per_employer"))
+
+
+def filled_posts_per_employer(spark: SparkSession, base_dir: str) -> DataFrame:
+    return posts_per_employer(read_table(spark, base_dir, "employer_survey"))
+
+
+def with_posts(estimates: DataFrame, per_employer: DataFrame) -> DataFrame:
+    """Estimates per area and year with ``personal_assistant_filled_posts``; null in years without a ratio."""
+    return estimates.join(F.broadcast(per_employer), "year", "left").withColumn(
+        "personal_assistant_filled_posts", F.col("total_employing_staff") * F.col("posts_per_employer")
     )
 
 
+def national_summary(estimates: DataFrame) -> DataFrame:
+    """Yearly totals over all areas; nulls don't count, and a year without any figure has 0."""
+    totals = {
+        "total_dprs": "su_dpr_salt",
+        "service_user_dprs": "su_dpr_salt",
+        "service_users_employing_staff": "service_users_employing_staff",
+        "service_users_with_self_employed_staff": "service_users_with_self_employed_staff",
+        "total_dprs_employing_staff": "total_employing_staff",
+        "total_personal_assistant_filled_posts": "personal_assistant_filled_posts",
+    }
+    return estimates.groupBy("year").agg(*[F.coalesce(F.sum(c), F.lit(0.0)).cast("float").alias(name) for name, c in totals.items()])
+
+
+def direct_payments_national_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return national_summary(with_posts(direct_payments_estimate(spark, base_dir), filled_posts_per_employer(spark, base_dir)))
+
+
+def write_direct_payments(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """Write the yearly ratios, the estimates per area and year, and their national summary."""
+    per_employer = filled_posts_per_employer(spark, base_dir)
+    per_employer.write.mode("overwrite").parquet(f"{out_path}/posts_per_employer")
+    with_posts(direct_payments_estimate(spark, base_dir), per_employer).write.mode("overwrite").parquet(f"{out_path}/estimates")
+    national_summary(spark.read.parquet(f"{out_path}/estimates")).write.mode("overwrite").parquet(f"{out_path}/national_summary")
+
+
 def area_apportionment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split each area's recipients employing staff over health-board areas.
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions.parsing import trimmed
+from panelspark.functions.parsing import parse_compact_date, trimmed
 from panelspark.operators.quality import count_failures, duplicate_key_rows, report, run_rules, write_and_check
-from panelspark.plans.panel import merge_panel, register_snapshots, registered_places
+from panelspark.plans.panel import REGISTERED, SOCIAL_CARE, merge_panel, register_snapshots, registered_places
+from panelspark.plans.registry import registry_delta_flatten, registry_fill_over_time
+from panelspark.sources.registry import latest_delta_per_import, read_registry_deltas
 from panelspark.sources.tables import read_table
 from panelspark.sources.worker import EMPLOYMENT_STATUSES, UNKNOWN_ROLE, read_worker_records
 
@@ -116,3 +121,43 @@ def validate_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
             "expression": {"source_when_estimate": "(estimate_filled_posts is null) = (estimate_source is null)"},
         },
     )
+
+
+ID_LENGTHS = (3, 14)
+
+
+def validate_clean_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules of the register's registered social-care places, with class, beds and services filled over time."""
+    flat = registry_delta_flatten(spark, base_dir).drop("care_home", "number_of_beds", "services_offered")
+    types = latest_delta_per_import(read_registry_deltas(spark, base_dir).select("location_id", "import_date", "last_updated", "location_type"))
+    types = types.select("location_id", parse_compact_date("import_date").alias("import_date"), "location_type")
+    key = ["location_id", "import_date"]
+    places = flat.join(registry_fill_over_time(spark, base_dir), key).join(types, key)
+    places = places.where((F.col("registration_status") == REGISTERED) & (F.col("location_type") == SOCIAL_CARE))
+
+    def has_blank(column: str):
+        return F.exists(column, lambda name: name.isNull() | (name == ""))
+
+    def bad_length(column: str):
+        return ~F.length(column).between(*ID_LENGTHS)
+
+    names = ["services_offered", "specialisms_offered", "activities_offered", "registered_manager_names"]
+    rows = count_failures(
+        places,
+        {
+            "provider_complete": F.col("provider_id").isNull(),
+            "services_complete": F.col("services_offered").isNull(),
+            "activities_complete": F.col("activities_offered").isNull(),
+            "names_filled": reduce(or_, [F.coalesce(has_blank(c), F.lit(False)) for c in names]),
+            "location_id_length": bad_length("location_id"),
+            "provider_id_length": bad_length("provider_id"),
+            "care_home_in_set": ~F.coalesce(F.col("care_home").isin("Y", "N"), F.lit(False)),
+            "beds_min": F.col("number_of_beds") < 0,
+        },
+    )
+    values = places.agg((F.count_distinct("care_home") != 2).cast("int").alias("failing_rows")).select(F.lit("care_home_values").alias("rule"), "failing_rows")
+    return report(rows, values)
+
+
+def write_validate_clean_register(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    write_and_check(validate_clean_register(spark, base_dir), out_path)

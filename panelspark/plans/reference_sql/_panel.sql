@@ -2,7 +2,7 @@
 d AS (
     SELECT location_id, strptime(import_date, '%Y%m%d')::DATE AS idate, last_updated,
            provider_id, registration_status, location_type, care_home, number_of_beds,
-           postal_code, local_authority, dormancy, registration_date
+           postal_code, local_authority, dormancy, registration_date, services, regulated_activities
     FROM registry_deltas
 ),
 d1 AS (
@@ -60,7 +60,10 @@ base AS (
     WHERE registration_status = 'Registered' AND location_type = 'Social Care Org'
 ),
 panel AS (
-    SELECT b.location_id, b.snapshot_date, b.care_home, b.number_of_beds, b.provider_id,
+    SELECT b.location_id, b.snapshot_date, b.care_home, b.number_of_beds, b.provider_id, b.regulated_activities,
+           CASE WHEN list_contains(list_transform(b.services, lambda s: s.name), 'Care home with nursing') THEN 'care_home_with_nursing'
+                WHEN list_contains(list_transform(b.services, lambda s: s.name), 'Care home without nursing') THEN 'care_home_only'
+                ELSE 'non_residential' END AS service,
            b.workplace_date, p.establishment_id, p.ts AS total_staff, p.posts AS workplace_posts,
            b.tracker_month, t.total AS tracker_total_employed
     FROM base b

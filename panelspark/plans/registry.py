@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.parsing import parse_compact_date
@@ -205,11 +205,11 @@ def registry_fill_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return fill_over_time(one, "location_id", "import_date", ["care_home", "number_of_beds", "services_offered"])
 
 
-def primary_service(services_col: str = "services_offered"):
+def primary_service(services_col: str | Column = "services_offered"):
     """Primary service class from the list of service names."""
     expr = F.lit(NON_RESIDENTIAL)
     for name, label in reversed(CARE_HOME_SERVICES):
-        expr = F.when(F.coalesce(F.array_contains(F.col(services_col), name), F.lit(False)), label).otherwise(expr)
+        expr = F.when(F.coalesce(F.array_contains(services_col, name), F.lit(False)), label).otherwise(expr)
     return expr
 
 

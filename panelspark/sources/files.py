@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+from panelspark.operators.dedupe import latest_by
 
 DELIMITERS = (",", "|")
 
@@ -85,43 +88,51 @@ def clean_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[re.sub(r"[()\[\]]", "", c).replace(" ", "_") for c in df.columns])
 
 
-def detect_delimiter(spark: SparkSession, path: str, sample_lines: int = 1000) -> str:
-    """Comma or pipe, whichever occurs more often in the first lines of the files.
+def separator_of(header: Column) -> Column:
+    """Comma or pipe: the one that is more frequent outside the quoted names of a header line."""
+    names = F.regexp_replace(header, '"[^"]*"', "")
+    count = {d: F.length(names) - F.length(F.replace(names, F.lit(d), F.lit(""))) for d in DELIMITERS}
+    comma, pipe = (count[d] for d in DELIMITERS)
+    return F.when(pipe > comma, "|").otherwise(",")
+
 
-    Only the sample's two counts reach the driver.
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each file under ``path`` with its ``header`` line and ``separator``.
+
+    Only the first block of a file is looked at, and its first line is all that
+    leaves a task.
     """
-    sample = spark.read.option("recursiveFileLookup", "true").text(path).limit(sample_lines)
-    counts = sample.agg(
-        *[F.sum(F.size(F.split(F.col("value"), re.escape(d))) - 1).alias(f"c{i}") for i, d in enumerate(DELIMITERS)]
-    ).collect()[0]
-    best = max(range(len(DELIMITERS)), key=lambda i: (counts[f"c{i}"] or 0, -i))
-    return DELIMITERS[best]
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    first = lines.where("_metadata.file_block_start = 0").select(F.col("_metadata.file_path").alias("file"), "value")
+    return first.groupBy("file").agg(F.first("value").alias("header")).withColumn("separator", separator_of(F.col("header")))
 
 
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    delimiter: str | None = None,
-    schema: StructType | None = None,
-    keep_path: bool = False,
-) -> DataFrame:
-    """Delimited text with a header row.
+def read_delimited(spark: SparkSession, path: str, schema: StructType | None = None, keep_path: bool = False) -> DataFrame:
+    """All delimited text files under ``path``, whatever their separator, order of columns and number.
 
-    Without a schema every column is text; with one, values that do not fit
-    their type become null (permissive mode), columns taken by position.
-    ``keep_path`` adds ``source_file``, the file each row came from, so that
-    outputs can keep the input folder layout.
+    The separator is found for each file.  Values may be quoted, with quotes in
+    them doubled, and then hold separators and line breaks.  Without a schema
+    every column is text, as it is written; an empty value is null.  With one,
+    columns go by name and values that don't fit their type become null.
+    ``keep_path`` adds ``source_file``.  Files with the same header are read
+    together, so there are as many reads as different headers.
     """
-    delimiter = delimiter or detect_delimiter(spark, path)
-    reader = spark.read.option("header", "true").option("sep", delimiter).option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema).option("mode", "PERMISSIVE").option("enforceSchema", "true")
-    else:
-        reader = reader.option("inferSchema", "false")
-    df = clean_column_names(reader.csv(path))
-    if keep_path:
-        df = df.withColumn("source_file", F.input_file_name())
-    return df
+    layouts: dict[tuple[str, str], list[str]] = {}
+    for row in file_headers(spark, path).collect():
+        layouts.setdefault((row.separator, row.header), []).append(row.file)
+    if not layouts:
+        raise EmptySourceError(f"no files with a header in {path}")
+    reader = spark.read.option("header", "true").option("multiLine", "true").option("quote", '"').option("escape", '"')
+    parts = []
+    for (separator, _), files in sorted(layouts.items()):
+        df = clean_column_names(reader.option("sep", separator).csv(sorted(files)))
+        df = df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in df.columns], *([F.col("_metadata.file_path").alias("source_file")] if keep_path else []))
+        parts.append(df)
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    if schema is None:
+        return rows
+    typed = [(F.col(f.name).try_cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]
+    return rows.select(*typed, *(["source_file"] if keep_path else []))
 
 
 def reject_if_contains(df: DataFrame, column: str, value: str) -> DataFrame:
@@ -137,30 +148,51 @@ def reject_if_contains(df: DataFrame, column: str, value: str) -> DataFrame:
     )
 
 
-def read_json_records(spark: SparkSession, path: str, schema: StructType, key: str) -> tuple[DataFrame, DataFrame]:
-    """Typed records from JSON lines, and a drift report of unknown fields.
+def fitted(value: Column, kind: DataType) -> Column:
+    """``value`` without null structs: they become structs of nulls, as elements of lists too. Other nulls stay."""
+    if isinstance(kind, StructType):
+        return F.struct(*[fitted(value[f.name], f.dataType).alias(f.name) for f in kind.fields])
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, (StructType, ArrayType)):
+        return F.transform(value, lambda element: fitted(element, kind.elementType))
+    return value
+
+
+def unknown_fields(record: Column, schema: StructType, prefix: str = "") -> Column:
+    """Fields of a JSON record that ``schema`` lacks, at any depth: an array of ``field`` (its path) and ``sample``."""
+    fields = F.from_json(record, "map<string,string>")
+    known = [f.name for f in schema.fields]
+    extra = F.filter(F.map_entries(fields), lambda e: ~e.key.isin(known))
+    found = [F.transform(extra, lambda e: F.struct(F.concat(F.lit(prefix), e.key).alias("field"), e.value.alias("sample")))]
+
+    def in_elements(elements: Column, kind: StructType, below: str) -> Column:
+        return F.flatten(F.transform(elements, lambda element: unknown_fields(element, kind, below)))
+
+    for f in schema.fields:
+        below = f"{prefix}{f.name}."
+        if isinstance(f.dataType, StructType):
+            found.append(unknown_fields(fields[f.name], f.dataType, below))
+        elif isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StructType):
+            found.append(in_elements(F.from_json(fields[f.name], "array<string>"), f.dataType.elementType, below))
+    none = F.array().cast("array<struct<field:string,sample:string>>")
+    return F.concat(*[F.coalesce(part, none) for part in found])
 
-    Only schema fields are kept; absent structs are null structs, absent
-    lists empty lists; rows with a null key are dropped and the key is
-    de-duplicated.  The report counts records per top-level field that the
-    schema does not know.
+
+def typed_records(lines: DataFrame, schema: StructType, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Records of JSON lines (column ``value``) in the columns of ``schema``, the latest by ``order`` for each of ``keys``.
+
+    A missing list gives an empty one and a missing struct one of nulls; null
+    elements of lists become structs of nulls.  Records without the first key
+    are left out.
     """
-    raw = spark.read.text(path)
-    parsed = raw.select(F.from_json("value", schema).alias("r")).select("r.*")
-    filled = parsed.select(
-        *[
-            (F.coalesce(F.col(f.name), F.array().cast(f.dataType)) if isinstance(f.dataType, ArrayType) else F.col(f.name)).alias(
-                f.name
-            )
-            for f in schema.fields
-        ]
-    )
-    records = filled.where(F.col(key).isNotNull()).dropDuplicates([key])
-    known = F.array(*[F.lit(f.name) for f in schema.fields])
-    drift = (
-        raw.select(F.explode(F.json_object_keys("value")).alias("field"))
-        .where(~F.array_contains(known, F.col("field")))
-        .groupBy("field")
-        .count()
-    )
-    return records, drift
+    parsed = lines.select(F.from_json("value", schema).alias("r")).select("r.*").where(F.col(keys[0]).isNotNull())
+
+    def column(name: str, kind: DataType) -> Column:
+        return F.coalesce(fitted(F.col(name), kind), F.array().cast(kind)) if isinstance(kind, ArrayType) else fitted(F.col(name), kind)
+
+    return latest_by(parsed, keys, order).select(*[column(f.name, f.dataType).alias(f.name) for f in schema.fields])
+
+
+def drift_report(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Every field of JSON lines that ``schema`` doesn't know: ``field``, ``records`` with it and a ``sample`` value."""
+    found = lines.select(F.explode(unknown_fields(F.col("value"), schema)).alias("u"))
+    return found.groupBy("u.field").agg(F.count("*").alias("records"), F.min("u.sample").alias("sample"))

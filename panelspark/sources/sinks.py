@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,3 +38,24 @@ def dated_output_path(prefix: str, domain: str, dataset: str, date: dt.date, ver
         f"{prefix.rstrip('/')}/domain={domain}/dataset={dataset}/version={version}/year={date.year}"
         f"/month={date.month:02d}/day={date.day:02d}/import_date={date.strftime('%Y%m%d')}"
     )
+
+
+def run_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the finished runs written under ``path``, ascending."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/run=*/_SUCCESS")
+    found = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop)
+    return sorted(int(f.getPath().getParent().getName().removeprefix("run=")) for f in found or [])
+
+
+def latest_run(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table of the latest finished run under ``path``, or None before the first."""
+    runs = run_numbers(spark, path)
+    return spark.read.parquet(f"{path.rstrip('/')}/run={runs[-1]}") if runs else None
+
+
+def write_run(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the next run under ``path``, leaving earlier ones as they are; returns its folder."""
+    spark = df.sparkSession
+    folder = f"{path.rstrip('/')}/run={max(run_numbers(spark, path), default=0) + 1}"
+    df.write.parquet(folder)
+    return folder

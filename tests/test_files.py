@@ -6,20 +6,21 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from panelspark.plans.file_ingest import read_exports, write_exports
 from panelspark.sources.files import (
     EmptySourceError,
     clean_column_names,
     conform,
-    detect_delimiter,
+    drift_report,
     read_delimited,
-    read_json_records,
     read_parquet,
     reject_if_contains,
+    typed_records,
     without_complex_columns,
 )
-from panelspark.sources.sinks import dated_output_path, with_date_partitions, write_parquet
+from panelspark.sources.sinks import dated_output_path, latest_run, with_date_partitions, write_parquet, write_run
 
 
 def test_conform_inserts_missing_and_drops_extra(spark):
@@ -42,20 +43,36 @@ def test_empty_parquet_source_is_an_error(spark, scratch_dir):
         read_parquet(spark, path)
 
 
-def test_delimited_text_with_detected_pipe(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, "pipe", "2024")
+def write_text(folder: str, name: str, text: str) -> None:
     os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, "part.csv"), "w") as fh:
-        fh.write("id|total staff|(notes)\n1|12|a\n2|x|b\n")
-    base = os.path.dirname(folder)
-    assert detect_delimiter(spark, base) == "|"
-    df = read_delimited(spark, base, keep_path=True)
-    assert df.columns == ["id", "total_staff", "notes", "source_file"]
-    assert [r.total_staff for r in df.orderBy("id").collect()] == ["12", "x"]
-    typed = read_delimited(
-        spark, base, "|", StructType([StructField("id", IntegerType()), StructField("total", IntegerType()), StructField("n", StringType())])
-    )
-    assert [r.total for r in typed.orderBy("id").collect()] == [12, None]
+    with open(os.path.join(folder, name), "w", newline="") as fh:
+        fh.write(text)
+
+
+def test_each_file_has_its_own_separator_and_column_order(spark, tmp_path):
+    # Values made up to hold the separators, quotes and line breaks that break rows apart.
+    write_text(f"{tmp_path}/in/2024", "a.csv", 'id|total staff|(notes)\n1| 012 |"a,|""b""\nc"\n2||x,y,z\n')
+    write_text(f"{tmp_path}/in/2024", "b.csv", 'notes,id\n"line\r\nbreak",3\n')
+    write_text(f"{tmp_path}/in/2025", "c.csv", 'id,total staff,(notes)\n4,"",|\n')
+    df = read_delimited(spark, f"{tmp_path}/in", keep_path=True)
+    assert sorted(df.columns) == ["id", "notes", "source_file", "total_staff"]
+    got = {r.id: (r.total_staff, r.notes, r.source_file.rsplit("/", 1)[-1]) for r in df.collect()}
+    assert got == {
+        "1": (" 012 ", 'a,|"b"\nc', "a.csv"), "2": (None, "x,y,z", "a.csv"), "3": (None, "line\r\nbreak", "b.csv"), "4": (None, "|", "c.csv"),
+    }
+    typed = read_delimited(spark, f"{tmp_path}/in", StructType([StructField("id", IntegerType()), StructField("notes", IntegerType()), StructField("other", StringType())]))
+    assert sorted(map(tuple, typed.collect())) == [(i, None, None) for i in (1, 2, 3, 4)]
+
+
+def test_export_folders_keep_their_relative_path(spark, tmp_path):
+    write_text(f"{tmp_path}/in/2024/05", "a.csv", "id,last_logged_in\n1,12/31/2023\n")
+    write_text(f"{tmp_path}/in/2024/06", "a.csv", "id|last_logged_in\n2|31/12/2023\n3|\n")
+    assert write_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out") == ["2024/05", "2024/06"]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/2024/05").collect()] == [("1", "31/12/2023")]
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out/2024/06").collect())) == [("2", None), ("3", None)]
+    write_text(f"{tmp_path}/early", "a.csv", "worker_id,main_job_role\n1,8\n2,-1\n")
+    with pytest.raises(Exception, match="holds the value -1"):
+        read_exports(spark, f"{tmp_path}/early").count()
 
 
 def test_reject_if_contains_raises_on_action(spark):
@@ -65,16 +82,31 @@ def test_reject_if_contains_raises_on_action(spark):
     assert reject_if_contains(df, "absent", "-1").count() == 2
 
 
-def test_json_records_and_drift(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "records.json")
-    with open(path, "w") as fh:
-        # Made-up register records for the test.
-        fh.write('{"id": "a", "tags": ["x"], "new_field": 1}\n{"id": "a", "tags": ["y"]}\n{"id": null}\n{"id": "b"}\n')
-    schema = StructType([StructField("id", StringType()), StructField("tags", ArrayType(StringType()))])
-    records, drift = read_json_records(spark, path, schema, "id")
-    got = {r.id: r.tags for r in records.collect()}
-    assert set(got) == {"a", "b"} and got["b"] == []
-    assert {r.field: r["count"] for r in drift.collect()} == {"new_field": 1}
+def test_json_records_fit_the_schema_at_every_depth(spark):
+    # Made-up register records.
+    lines = [
+        '{"id": "a", "at": 1, "tags": ["old"]}',
+        '{"at": 2, "new": {"x": 1}, "id": "a", "items": [null, {"name": "n", "more": true}], "own": {"parts": [null, {}], "code": 7}}',
+        '{"id": null, "at": 9}', '{"at": 9}', '{"id": "b", "at": 1, "items": null}',
+    ]
+    item = "struct<name:string,size:int>"
+    schema = spark.createDataFrame([], f"id string, at int, tags array<string>, items array<{item}>, own struct<parts:array<{item}>,note:string>").schema
+    frame = spark.createDataFrame([(line,) for line in lines], "value string")
+    got = {r.id: r.asDict(recursive=True) for r in typed_records(frame, schema, ["id"], ["at"]).collect()}
+    nothing = {"name": None, "size": None}
+    assert got == {
+        "a": {"id": "a", "at": 2, "tags": [], "items": [nothing, {"name": "n", "size": None}], "own": {"parts": [nothing, nothing], "note": None}},
+        "b": {"id": "b", "at": 1, "tags": [], "items": [], "own": {"parts": None, "note": None}},
+    }
+    drift = {(r.field, r.records, r.sample) for r in drift_report(frame, schema).collect()}
+    assert drift == {("new", 1, '{"x":1}'), ("items.more", 1, "true"), ("own.code", 1, "7")}
+
+
+def test_runs_follow_each_other(spark, tmp_path):
+    assert latest_run(spark, str(tmp_path / "runs")) is None
+    for n in range(11):
+        folder = write_run(spark.createDataFrame([(n,)], "n int"), str(tmp_path / "runs"))
+    assert folder.endswith("/run=11") and latest_run(spark, str(tmp_path / "runs")).first().n == 10
 
 
 def test_without_complex_and_names(spark):
