@@ -31,8 +31,8 @@ from panelspark.llm.storage import in_small_batches, run_folder
 from panelspark.sources.tables import read_table
 
 TABLE_WORDS = 1_000_000
-TEXTS_AT_ONCE = 100
-WORDS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 400
+WORDS_AT_ONCE = 200
 #: Byte-level BPE always starts a token at a single space between two words.  Text between such places is encoded apart.
 TOKEN_START = re.compile(r"(?<=\S)(?= \S)")
 #: Stands for a null document id in the files.
@@ -67,10 +67,11 @@ class WordTable:
 
     @staticmethod
     def _learn(table: dict[str, bytes], needed: set[str], ids: Callable[[list[str]], Iterable[bytes]]) -> None:
+        """Add what is missing in ``table``; a full one first loses its newer half, because frequent words came early."""
+        if len(table) + len(needed) > TABLE_WORDS:
+            for word in list(islice(table, TABLE_WORDS // 2, None)):
+                del table[word]
         new = [w for w in needed if w not in table]
-        if len(table) + len(new) > TABLE_WORDS:
-            table.clear()
-            new = list(needed)
         table.update(zip(new, ids(new)))
 
     @staticmethod
