@@ -21,10 +21,10 @@ def people_in_returns(spark: SparkSession, base_dir: str, panel: DataFrame) -> D
     returns = clean_annual_returns(read_annual_returns(spark, base_dir)).where("care_home = 'N'")
     yearly = returns.groupBy("location_id", F.col("submission_date").alias("snapshot_date")).agg(F.max(F.struct(F.lit(1), "people_directly_employed")).alias("_return"))
     # Returns and panel rows of a place in one order: each row takes the return before it.
-    both = panel.unionByName(yearly, allowMissingColumns=True)
+    both = panel.withColumn("_row", F.lit(True)).unionByName(yearly, allowMissingColumns=True)
     until = Window.partitionBy("location_id").orderBy("snapshot_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     latest = F.last("_return", ignorenulls=True).over(until)
-    return both.withColumn("people", latest["people_directly_employed"]).where("care_home is not null").drop("_return")
+    return both.withColumn("people", latest["people_directly_employed"]).where("_row").drop("_return", "_row")
 
 
 def combine_workplaces_and_returns(panel: DataFrame) -> DataFrame:
