@@ -15,19 +15,13 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.parsing import parse_compact_date
 from panelspark.operators.outliers import null_far_from_median, null_long_repetitions
+from panelspark.plans.grouped_providers import dated_history, flag_whole_provider_accounts, stated_posts, write_grouped_provider_history
 from panelspark.plans.ingest import repeat_limit_days
 from panelspark.plans.panel import merged_panel_full
 from panelspark.plans.registry import bed_band, fill_over_time, primary_service
 from panelspark.session import cut_lineage
 from panelspark.sources.annual import clean_annual_returns, read_annual_returns
 
-# Grouped providers: one account reporting for a multi-site provider.
-GROUPED_CARE_HOME_MIN_POSTS = 25
-GROUPED_CARE_HOME_OWN_BEDS_FACTOR = 4.0
-GROUPED_CARE_HOME_PROVIDER_BEDS_FACTOR = 3.0
-GROUPED_COMMUNITY_MIN_POSTS = 50
-GROUPED_COMMUNITY_OWN_RETURN_FACTOR = 2.5
-GROUPED_COMMUNITY_PROVIDER_RETURN_FACTOR = 1.5
 # Winsorising care-home posts per bed.
 WINSOR_PERCENTILES = (0.025, 0.975)
 WINSOR_MIN_RATIO_FLOOR = 0.75
@@ -73,67 +67,10 @@ def return_means(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def flag_grouped_providers(panel: DataFrame, returns: DataFrame, posts: str = "workplace_posts") -> DataFrame:
-    """Flag workplace posts that one account reports for a multi-site provider.
-
-    Per provider and month (a grouped aggregate joined back, so the largest
-    chain is combined map-side rather than held in one window partition):
-    the provider has more than one place and exactly one place with posts.
-    That place's posts are implausible for it alone when, for care homes,
-    they reach the minimum and are several times its own or the provider's
-    beds; for other places, when they reach the minimum and are several
-    times its own annual-return mean, or the provider's return total.
-    """
-    staged = panel.join(returns, "location_id", "left")
-    per_provider = staged.groupBy("provider_id", "snapshot_date").agg(
-        F.count(F.lit(1)).alias("_places"),
-        F.count(posts).alias("_with_posts"),
-        F.sum("number_of_beds").alias("_provider_beds"),
-        F.sum("return_mean").alias("_provider_returns"),
-        F.count("return_mean").alias("_places_with_returns"),
-    )
-    staged = staged.join(per_provider, ["provider_id", "snapshot_date"], "left")
-    x = F.col(posts)
-    candidate = F.col("provider_id").isNotNull() & (F.col("_places") > 1) & (F.col("_with_posts") == 1) & x.isNotNull()
-    care_home = (x >= GROUPED_CARE_HOME_MIN_POSTS) & (
-        (x >= GROUPED_CARE_HOME_OWN_BEDS_FACTOR * F.col("number_of_beds"))
-        | (x >= GROUPED_CARE_HOME_PROVIDER_BEDS_FACTOR * F.col("_provider_beds"))
-    )
-    community = (x >= GROUPED_COMMUNITY_MIN_POSTS) & (
-        (x >= GROUPED_COMMUNITY_OWN_RETURN_FACTOR * F.col("return_mean"))
-        | (
-            (x >= GROUPED_COMMUNITY_PROVIDER_RETURN_FACTOR * F.col("_provider_returns"))
-            & (F.col("_places_with_returns") > 1)
-        )
-    )
-    grouped = candidate & F.coalesce(
-        F.when(F.col("care_home") == "Y", care_home).otherwise(community), F.lit(False)
-    )
-    return staged.withColumn("grouped_provider", grouped).drop(
-        "_places", "_with_posts", "_provider_beds", "_provider_returns", "_places_with_returns"
-    )
-
-
-def grouped_provider_history(flagged: DataFrame) -> DataFrame:
-    """Dated history per place: first and last month flagged, and status now.
-
-    Status is 'problem' when the place is flagged at the latest month and
-    'fixed' when it was flagged before but not any more.
-    """
-    latest = flagged.agg(F.max("snapshot_date").alias("_latest"))
-    per_place = (
-        flagged.where("grouped_provider")
-        .groupBy("location_id", "provider_id")
-        .agg(F.min("snapshot_date").alias("first_flagged"), F.max("snapshot_date").alias("last_flagged"))
-    )
-    return per_place.crossJoin(F.broadcast(latest)).select(
-        "location_id",
-        "provider_id",
-        "first_flagged",
-        "last_flagged",
-        F.when(F.col("last_flagged") == F.col("_latest"), "problem").otherwise("fixed").alias("status"),
-        F.when(F.col("last_flagged") < F.col("_latest"), F.col("_latest")).alias("fixed_date"),
-    )
+def flag_grouped_providers(spark: SparkSession, base_dir: str, panel: DataFrame) -> DataFrame:
+    """``panel`` with ``grouped_provider``: whether the place's account reports for its whole provider."""
+    flagged = flag_whole_provider_accounts(stated_posts(spark, base_dir, panel), return_means(spark, base_dir))
+    return flagged.withColumn("grouped_provider", F.col("whole_provider"))
 
 
 def winsorise_posts_per_bed(df: DataFrame, posts: str, out: str) -> DataFrame:
@@ -177,13 +114,6 @@ def winsorise_posts_per_bed(df: DataFrame, posts: str, out: str) -> DataFrame:
     )
 
 
-def filtering_rule(raw: str, clean: str, out: str, changed: str) -> F.Column:
-    """Label of a cleaned column: populated, missing, or the step that changed it."""
-    return F.when(F.col(raw).isNull(), MISSING).when(F.col(clean).isNull(), f"nulled: {changed}").when(
-        F.col(clean) != F.col(raw), changed
-    ).otherwise(POPULATED).alias(out)
-
-
 def clean_tracker_totals(df: DataFrame) -> DataFrame:
     """Tracker totals: ratio bounds for care homes, repetition and median rules."""
     lo, hi = TRACKER_RATIO_BOUNDS
@@ -206,8 +136,9 @@ def clean_tracker_totals(df: DataFrame) -> DataFrame:
 
 def clean_panel_frames(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     panel = cut_lineage(repair_classes(panel_with_register(spark, base_dir)))
-    flagged = cut_lineage(flag_grouped_providers(panel, return_means(spark, base_dir)))
-    history = grouped_provider_history(flagged)
+    flagged = cut_lineage(flag_grouped_providers(spark, base_dir, panel))
+    history = dated_history(flagged)
+    flagged = flagged.drop("whole_provider", "posts", "locations")
     staged = flagged.withColumn(
         "_posts_ungrouped", F.when(~F.col("grouped_provider"), F.col("workplace_posts"))
     )
@@ -245,9 +176,9 @@ def clean_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def grouped_provider_detection(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Panel rows with posts nulled for grouped providers (history: see below)."""
+    """Panel rows with posts nulled where one account reports for a whole provider."""
     panel = repair_classes(panel_with_register(spark, base_dir))
-    flagged = flag_grouped_providers(panel, return_means(spark, base_dir))
+    flagged = flag_grouped_providers(spark, base_dir, panel)
     return flagged.select(
         "location_id",
         "snapshot_date",
@@ -259,9 +190,10 @@ def grouped_provider_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def grouped_provider_history_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    panel = repair_classes(panel_with_register(spark, base_dir))
-    return grouped_provider_history(flag_grouped_providers(panel, return_means(spark, base_dir)))
+def write_clean_panel(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """Write the cleaned panel by month, and add this run's version of the history of whole-provider accounts."""
+    clean_panel(spark, base_dir).write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{out_path}/panel")
+    write_grouped_provider_history(spark, base_dir, f"{out_path}/grouped_providers")
 
 
 def winsorise_ratio_outliers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Full register snapshots kept current as monthly delta files arrive.
 
-Every micro-batch adds its deltas to a log, partitioned by month.  Then all
-months from the batch's earliest on are built anew: the last snapshot before
-them plus the logged deltas since, expanded to the months each row is current
-in (one aggregate, one shuffle), and written as one partition per month.  So a
-month may arrive in any number of files and batches, late or again, and the
-snapshots after it follow.  When months arrive in order, only new ones are
-built.  A manifest lists the finished months; after a crash the stream runs the
-batch again, and repeated deltas in the log change nothing.
+Months arrive in order, each in any number of files and batches.  A month stays
+open until a later one has been processed; from then on its snapshot is final,
+so delivering it again changes nothing.  Rows that come for a closed month are
+kept in a table of their own, so that none is lost unseen.
+
+Every micro-batch adds its deltas to a log, partitioned by month.  Then the
+months from the open one on are built anew: the last snapshot before them plus
+the logged deltas since, expanded to the months each row is current in (one
+aggregate, one shuffle), and written as one partition per month.  A manifest
+lists the months of each batch; after a crash the stream runs the batch again,
+and repeated deltas in the log change nothing.
 """
 
 from __future__ import annotations
@@ -33,33 +36,47 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _done_months(spark: SparkSession, manifest_dir: str) -> set:
+def _done_months(spark: SparkSession, manifest_dir: str, before_batch: int | None = None) -> set:
+    """Months with a snapshot, or only those of earlier batches."""
     manifest = _read_or_none(spark, manifest_dir)
     if manifest is None:
         return set()
+    if before_batch is not None:
+        manifest = manifest.where(F.col("batch") < before_batch)
     return {r["snapshot_date"] for r in manifest.select("snapshot_date").distinct().collect()}
 
 
 def _process_batch(output_dir: str, manifest_dir: str):
+    root = output_dir.rstrip("/")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         deltas = batch.select(
             "location_id", parse_compact_date("import_date").alias("source_import_date"), "registration_status", "last_updated"
         ).where(F.col("source_import_date").isNotNull())
-        # The batch is read for its months and for its rows.
+        # The batch is read for its late rows, its months and its other rows.
         deltas = deltas.persist()
         try:
-            first = deltas.agg(F.min("source_import_date")).first()[0]
+            # A batch that runs again after a crash must not find its own months closed.
+            if done := _done_months(spark, manifest_dir, batch_id):
+                late = deltas.where(F.col("source_import_date") < F.lit(max(done)))
+                if not late.isEmpty():
+                    late.write.mode("overwrite").parquet(f"{root}-late/batch={batch_id}")
+                in_time = deltas.where(F.col("source_import_date") >= F.lit(max(done)))
+            else:
+                in_time = deltas
+            first = in_time.agg(F.min("source_import_date")).first()[0]
             if first is not None:
-                log = f"{output_dir.rstrip('/')}-deltas"
-                deltas.withColumn("month", F.col("source_import_date")).write.mode("append").partitionBy("month").parquet(log)
-                _write_months_from(batch.sparkSession, first, log, output_dir, manifest_dir)
+                log = f"{root}-deltas"
+                in_time.withColumn("month", F.col("source_import_date")).write.mode("append").partitionBy("month").parquet(log)
+                _write_months_from(spark, first, log, output_dir, manifest_dir, batch_id)
         finally:
             deltas.unpersist()
 
     return handle
 
 
-def _write_months_from(spark: SparkSession, first: datetime.date, log: str, output_dir: str, manifest_dir: str) -> None:
+def _write_months_from(spark: SparkSession, first: datetime.date, log: str, output_dir: str, manifest_dir: str, batch_id: int) -> None:
     """Build the snapshots of all logged months from ``first`` on."""
     rows = spark.read.parquet(log).where(F.col("month") >= F.lit(first)).select(*STATE_COLUMNS)
     done = _done_months(spark, manifest_dir)
@@ -76,8 +93,8 @@ def _write_months_from(spark: SparkSession, first: datetime.date, log: str, outp
         columns=[c for c in STATE_COLUMNS if c != "location_id"],
     )
     snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(output_dir)
-    if new := [(m,) for m in months if m not in done]:
-        spark.createDataFrame(new, "snapshot_date date").write.mode("append").parquet(manifest_dir)
+    if new := [(m, batch_id) for m in months if m not in done]:
+        spark.createDataFrame(new, "snapshot_date date, batch long").write.mode("append").parquet(manifest_dir)
 
 
 def start_registry_snapshot_stream(
@@ -103,3 +120,8 @@ def read_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(output_dir).select(
         F.col("snapshot_date").cast("date").alias("snapshot_date"), *STATE_COLUMNS
     )
+
+
+def read_late_rows(spark: SparkSession, output_dir: str) -> DataFrame | None:
+    """Deltas that came after their month was closed and therefore are in no snapshot; None if there are none."""
+    return _read_or_none(spark, f"{output_dir.rstrip('/')}-late")

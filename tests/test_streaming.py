@@ -88,24 +88,28 @@ def test_register_stream_equals_replay_and_survives_restart_and_redelivery(spark
     expected = brute_force(ROWS)
     assert _result(spark, paths["snapshots"]) == expected
 
-    # A month delivered again changes nothing, and a later correction for it reaches all snapshots since.
-    _frame(spark, [r for r in ROWS if r[1] == "20200201"]).coalesce(1).write.parquet(f"{paths['input']}/20200201-same")
+    # A closed month that comes again changes nothing, altered rows neither; they are reported.
+    assert registry_snapshots.read_late_rows(spark, paths["snapshots"]) is None
+    again = [r for r in ROWS if r[1] == "20200201"] + [("a", "20200201", T(2020, 2, 9), "Deregistered")]
+    _frame(spark, again).coalesce(1).write.parquet(f"{paths['input']}/20200201-again")
     run_stream()
     assert _result(spark, paths["snapshots"]) == expected
-    again = [("a", "20200201", T(2020, 2, 9), "Deregistered")]
-    _frame(spark, again).coalesce(1).write.parquet(f"{paths['input']}/20200201-again")
+    late = registry_snapshots.read_late_rows(spark, paths["snapshots"]).collect()
+    assert {(r.location_id, r.registration_status) for r in late} == {("a", "Registered"), ("a", "Deregistered")}
+    # The last month is still open.
+    more = [("d", "20200501", T(2020, 5, 9), "Deregistered"), ("f", "20200501", None, "Registered")]
+    _frame(spark, more).coalesce(1).write.parquet(f"{paths['input']}/20200501-more")
     run_stream()
-    assert _result(spark, paths["snapshots"]) == brute_force(ROWS + again)
+    assert _result(spark, paths["snapshots"]) == brute_force(ROWS + more)
 
 
-def test_register_stream_keeps_months_that_come_in_many_files_and_out_of_order(spark):
+def test_register_stream_takes_months_from_many_files_and_batches(spark):
     run = tempfile.mkdtemp(prefix="register-stream-")
-    for i in (8, 0, 5, 2, 6, 1, 7, 3, 4):
+    for i in range(9):
         _frame(spark, [ROWS[i]]).coalesce(1).write.parquet(f"{run}/input/{i}")
     registry_snapshots.start_registry_snapshot_stream(
-        spark, f"{run}/input", f"{run}/snapshots", f"{run}/manifest", f"{run}/checkpoint", files_per_batch=2
+        spark, f"{run}/input", f"{run}/snapshots", f"{run}/manifest", f"{run}/checkpoint", files_per_batch=1
     ).awaitTermination()
-    # Batches of two files: every month is known only from some batch on, and snapshots exist for all of them in the end.
     assert _result(spark, f"{run}/snapshots") == brute_force(ROWS)
 
 
