@@ -1,8 +1,9 @@
 """Bringing chat records of different layouts into one training format.
 
-A record's layout is recognised by a fingerprint: a hash of its nested field
-names without their types.  Each known layout has a declarative mapping to
-canonical turns.  The turns of a conversation are then written in a template
+A record's layout is recognised by its fingerprint: the hashes of its nested
+field paths.  Each known layout has a declarative mapping to canonical turns and
+fits every record that has the paths which the mapping reads, whatever else is
+in it.  The turns of a conversation are then written in a template
 that marks where turns begin and end; the same marks inside a text are escaped
 so that reading back gives the text unchanged.  Everything here is built from
 Spark's own functions.
@@ -21,13 +22,10 @@ TURN_TYPE = "array<struct<turn:bigint,role:string,text:string>>"
 
 @dataclass(frozen=True)
 class Layout:
-    """A record layout: an example of it in JSON, and SQL over the variant ``record`` that gives its turns.
-
-    The example needs each field once; values only tell objects, arrays and plain values apart.
-    """
+    """A record layout: the field paths that it needs, and SQL over the variant ``record`` that gives its turns."""
 
     name: str
-    example: str
+    paths: tuple[str, ...]
     turns: str
 
 
@@ -48,24 +46,24 @@ def _exchange(*turns: tuple[str, str]) -> str:
 LAYOUTS = [
     Layout(
         "one turn a record",
-        '{"turn": 0, "role": "", "text": ""}',
+        ("turn", "role", "text"),
         f"array(struct({_field('turn', 'bigint')} AS turn, {_field('role')} AS role, {_field('text')} AS text))",
     ),
-    Layout("messages", '{"messages": [{"role": "", "content": ""}]}', _message_list("messages", "role", "content")),
-    Layout("conversations", '{"conversations": [{"from": "", "value": ""}]}', _message_list("conversations", "from", "value")),
+    Layout("messages", ("messages.role", "messages.content"), _message_list("messages", "role", "content")),
+    Layout("conversations", ("conversations.from", "conversations.value"), _message_list("conversations", "from", "value")),
     Layout(
         "prompt and completion",
-        '{"prompt": "", "completion": ""}',
+        ("prompt", "completion"),
         _exchange(("user", _field("prompt")), ("assistant", _field("completion"))),
     ),
     Layout(
         "prompt and response",
-        '{"prompt": "", "response": ""}',
+        ("prompt", "response"),
         _exchange(("user", _field("prompt")), ("assistant", _field("response"))),
     ),
     Layout(
         "instruction",
-        '{"instruction": "", "input": "", "output": ""}',
+        ("instruction", "output"),
         _exchange(
             ("user", f"concat_ws('\\n\\n', {_field('instruction')}, nullif({_field('input')}, ''))"),
             ("assistant", _field("output")),
@@ -76,10 +74,17 @@ LAYOUTS = [
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
-def fingerprint(record: Column) -> Column:
-    """Hash of a variant's nested field names: value types, which a null changes, don't count."""
-    names = F.regexp_replace(F.schema_of_variant(record), r"(?<=: |<)(?!OBJECT<|ARRAY<)[A-Z_]+(\([0-9,]+\))?", "")
-    return F.xxhash64(names)
+def fingerprint(json: Column) -> Column:
+    """Hashes of a JSON record's field paths: its own fields, and those of objects in its lists after a point."""
+    fields = F.map_entries(F.from_json(json, "map<string,string>"))
+
+    def paths(field: Column) -> Column:
+        elements = F.when(field.value.startswith("[{"), F.from_json(field.value, "array<map<string,string>>"))
+        names = F.array_distinct(F.flatten(F.transform(elements, lambda e: F.map_keys(e))))
+        below = F.transform(names, lambda name: F.concat(field.key, F.lit("."), name))
+        return F.concat(F.array(field.key), F.coalesce(below, F.array().cast("array<string>")))
+
+    return F.transform(F.flatten(F.transform(fields, paths)), lambda path: F.xxhash64(path))
 
 
 def canonical_turns(records: DataFrame, id_col: str, json_col: str, layouts: list[Layout] = LAYOUTS) -> DataFrame:
@@ -90,11 +95,12 @@ def canonical_turns(records: DataFrame, id_col: str, json_col: str, layouts: lis
     no turns, gives one row without turn, role and text, so that none gets
     lost unseen.
     """
-    parsed = records.select(F.col(id_col).alias("conv_id"), F.try_parse_json(json_col).alias("record"))
+    parsed = records.select(F.col(id_col).alias("conv_id"), F.try_parse_json(json_col).alias("record"), fingerprint(F.col(json_col)).alias("paths"))
     known = F.lit(None).cast("string")
     turns = F.lit(None).cast(TURN_TYPE)
-    for layout in layouts:
-        same = fingerprint(F.col("record")) == fingerprint(F.parse_json(F.lit(layout.example)))
+    # Where several layouts fit, the first one counts.
+    for layout in reversed(layouts):
+        same = F.size(F.array_except(F.array(*[F.xxhash64(F.lit(path)) for path in layout.paths]), "paths")) == 0
         known = F.when(same, layout.name).otherwise(known)
         turns = F.when(same, F.expr(layout.turns).cast(TURN_TYPE)).otherwise(turns)
     rows = parsed.select("conv_id", known.alias("layout"), F.explode_outer(turns).alias("t"))
@@ -121,22 +127,23 @@ def unescaped(text: Column) -> Column:
 
 
 def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """One row per conversation: ``conv_id`` and ``segments``, which joined give its formatted text.
+    """One row per conversation: ``conv_id``, ``segments``, which joined give its formatted text, and ``n_unknown``.
 
     A segment's ``loss`` tells whether a model is trained to write it: it is
     true for the texts of ``trained_role`` and false for marks and for all
     other texts.  Turns go by number; those with the same number, repeated
-    ones too, by role and text.  Rows without a turn's role are left out.
+    ones too, by role and text.  Rows without a turn's role, which stand for
+    records of unknown layouts, are no segments but counted in ``n_unknown``.
     """
     parts = F.transform(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))),
+        F.sort_array(F.collect_list(F.when(F.col("role").isNotNull(), F.struct("turn", "role", "text")))),
         lambda t: F.array(
             F.struct(F.concat(F.lit(TURN_START), F.url_encode(t.role), F.lit("\n")).alias("text"), F.lit(False).alias("loss")),
             F.struct(escaped(t.text).alias("text"), (t.role == trained_role).alias("loss")),
             F.struct(F.lit(TURN_END + "\n").alias("text"), F.lit(False).alias("loss")),
         ),
     )
-    return turns.where(F.col("role").isNotNull()).groupBy("conv_id").agg(F.flatten(parts).alias("segments"))
+    return turns.groupBy("conv_id").agg(F.flatten(parts).alias("segments"), F.count_if(F.col("role").isNull()).alias("n_unknown"))
 
 
 def formatted_text(segments: Column) -> Column:

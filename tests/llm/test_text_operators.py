@@ -76,12 +76,16 @@ def test_layouts_become_the_same_turns(spark):
         (1, '{"messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": null}]}'),
         (2, '{"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": ""}]}'),
         (3, '{"prompt": "q", "completion": ""}'), (4, '{"instruction": "q", "input": "", "output": ""}'),
+        (8, '{"id": "x1", "conversations": [{"from": "human", "value": "q", "weight": null}, {"from": "gpt", "value": ""}]}'),
+        (9, '{"output": "", "source": {"a": 1}, "instruction": "q"}'), (10, '{"messages": [{"role": "user", "content": "q"}, {"content": "", "role": "assistant", "name": "b"}], "tools": []}'),
         (5, "no json"), (6, '{"other": 1}'), (7, None),
     ]
     rows = canonical_turns(spark.createDataFrame(records, "id long, json string"), "id", "json").collect()
-    for i in (1, 2, 3, 4):
+    for i in (1, 2, 3, 4, 8, 9, 10):
         assert [(r.turn, r.role, r.text) for r in rows if r.conv_id == i] == [(0, "user", "q"), (1, "assistant", "")]
-    assert [r.layout for r in rows if r.conv_id > 4] == [None] * 3
+    assert [r.layout for r in rows if r.conv_id in (5, 6, 7)] == [None] * 3
+    formatted = format_chats(canonical_turns(spark.createDataFrame([*records, (1, "[]")], "id long, json string"), "id", "json")).collect()
+    assert {r.conv_id: (r.n_unknown, len(r.segments)) for r in formatted} == {**{i: (0, 6) for i in (2, 3, 4, 8, 9, 10)}, **{i: (1, 0) for i in (5, 6, 7)}, 1: (1, 6)}
 
 
 def test_contamination_covers_whole_windows_only(spark):
