@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.parsing import (
@@ -78,25 +78,25 @@ def keep_workers_with_workplace(workers: DataFrame, workplace_keys: DataFrame) -
     )
 
 
+def role_count_maps(workers: DataFrame, role_code: Column) -> DataFrame:
+    """Per account and export one map from role code to its number of records, ``role_counts``.
+
+    Counting is a partial aggregate, so the hot account holding a large share
+    of all records is collapsed on the map side.  Records without a role code
+    count for none.
+    """
+    counts = workers.groupBy("establishment_id", "import_date", role_code.alias("role_code")).agg(F.count("*").alias("n"))
+    pairs = F.collect_list(F.when(F.col("role_code").isNotNull(), F.struct("role_code", "n")))
+    return counts.groupBy("establishment_id", "import_date").agg(F.map_from_entries(pairs).alias("role_counts"))
+
+
 def role_counts_per_workplace(workers: DataFrame, role_codes: DataFrame) -> DataFrame:
     """Workers per (establishment, export, role) with zeros for unreported roles.
 
-    Counting is a partial aggregate, so the hot account holding a large share
-    of all records is collapsed on the map side.  The zero rows come from a
-    join of the distinct (establishment, export) groups with the role list,
-    which is a small fixed table and therefore broadcast.
+    Each account's map of counts is looked up for every role of the small role
+    list, so the records are read once and no counts are joined.
     """
     codes = role_codes.select(F.col("role_code").cast("int").alias("role_code")).distinct()
-    counts = (
-        workers.select(
-            "establishment_id", "import_date", F.col("main_job_role").try_cast("int").alias("role_code")
-        )
-        .groupBy("establishment_id", "import_date", "role_code")
-        .agg(F.count(F.lit(1)).alias("worker_count"))
-    )
-    groups = workers.select("establishment_id", "import_date").distinct()
-    grid = groups.crossJoin(F.broadcast(codes))
-    return (
-        grid.join(counts, ["establishment_id", "import_date", "role_code"], "left")
-        .withColumn("worker_count", F.coalesce(F.col("worker_count"), F.lit(0)).cast("bigint"))
-    )
+    count = F.coalesce(F.try_element_at("role_counts", F.col("role_code")), F.lit(0))
+    maps = role_count_maps(workers, F.col("main_job_role").try_cast("int"))
+    return maps.crossJoin(F.broadcast(codes)).withColumn("worker_count", count.cast("bigint")).drop("role_counts")
