@@ -124,7 +124,7 @@ def test_whole_licence_texts_and_file_headers_are_named(spark):
     filler = " ".join(WORDS)
     docs = spark.createDataFrame([(i, f"{filler} {text} {filler}") for i, text in enumerate(texts)], DOCS)
     got = {r.doc_id: tuple(x.license for x in r.licenses) for r in scan_licenses(docs, known).collect()}
-    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "AGPL-3.0"} <= {name for name, _ in whole}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "Artistic-2.0"} <= {name for name, _ in whole}
     assert [got[i] for i in range(len(texts))] == cases
 
 
