@@ -23,16 +23,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the cluster's checkpoint folder; set ``fallback`` only when unset."""
-    current = checkpoint_dir(spark)
-    if current is None:
-        spark.conf.set(CHECKPOINT_CONF, fallback)
-        current = fallback
-    spark.sparkContext.setCheckpointDir(current)
-    return current
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint).
 
