@@ -18,12 +18,29 @@ class RuleFailure(Exception):
     """Raised when a quality report holds a failed rule."""
 
 
-def count_failures(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """One aggregate over ``df`` counting the failing rows of every rule."""
-    counts = df.agg(*[F.count(F.when(pred, 1)).alias(f"r{i}") for i, pred in enumerate(rules.values())])
-    entries = F.array(
-        *[F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").alias("failing_rows")) for i, name in enumerate(rules)]
-    )
+def count_failures(
+    df: DataFrame, rules: Mapping[str, Column], unique: Sequence[str] = (), expected: DataFrame | None = None
+) -> DataFrame:
+    """The failing rows of every rule, counted while ``df`` is read once.
+
+    With ``unique`` key columns, ``key_unique`` counts the rows that share
+    their key; with ``expected``, the one number in it is the number of rows
+    that ``row_count`` compares with.
+    """
+    failing = {f"r{i}": F.count(F.when(pred, 1)) for i, pred in enumerate(rules.values())}
+    names = dict(zip(rules, map(F.col, failing)))
+    if unique:
+        keyed = df.groupBy(*unique).agg(F.count("*").alias("_rows"), *[c.alias(r) for r, c in failing.items()])
+        repeated = F.sum(F.when(F.col("_rows") > 1, F.col("_rows")))
+        sums = {"_rows": F.sum("_rows"), "_repeated": repeated, **{r: F.sum(r) for r in failing}}
+        counts = keyed.agg(*[F.coalesce(c, F.lit(0)).alias(r) for r, c in sums.items()])
+        names["key_unique"] = F.col("_repeated")
+    else:
+        counts = df.agg(F.count("*").alias("_rows"), *[c.alias(r) for r, c in failing.items()])
+    if expected is not None:
+        counts = counts.crossJoin(expected.toDF("_expected"))
+        names["row_count"] = F.abs(F.col("_rows") - F.col("_expected"))
+    entries = F.array(*[F.struct(F.lit(name).alias("rule"), count.alias("failing_rows")) for name, count in names.items()])
     return counts.select(F.explode(entries).alias("_r")).select("_r.rule", "_r.failing_rows")
 
 
@@ -87,12 +104,12 @@ def run_rules(df: DataFrame, rules: Mapping[str, object], expected_rows: int | N
     raises ``ValueError``.
     """
     row_rules: dict[str, Column] = {}
-    parts = []
+    parts, unique = [], list(rules.get("unique", ()))
     for kind, arg in rules.items():
         if kind in ("complete", "in_set", "min", "max", "expression"):
             row_rules.update(_rule_predicates(df, kind, arg))
         elif kind == "unique":
-            parts.append(duplicate_key_rows(df, list(arg), rule="key_unique"))
+            continue  # counted together with the row rules
         elif kind == "row_count":
             parts.append(
                 df.agg(F.abs(F.count(F.lit(1)) - F.lit(int(arg))).alias("failing_rows")).select(
@@ -114,8 +131,8 @@ def run_rules(df: DataFrame, rules: Mapping[str, object], expected_rows: int | N
                 )
         else:
             raise ValueError(f"unknown rule kind: {kind}")
-    if row_rules:
-        parts.insert(0, count_failures(df, row_rules))
+    if row_rules or unique:
+        parts.insert(0, count_failures(df, row_rules, unique))
     if expected_rows is not None:
         parts.append(
             df.agg(F.abs(F.count(F.lit(1)) - F.lit(int(expected_rows))).alias("failing_rows")).select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.parsing import ISO_DATE, blank_to_null, month_start, parse_compact_date, parse_date, to_int
 from panelspark.operators.asof import align_dates
 from panelspark.plans.registry import full_snapshots
+from panelspark.session import shuffled
 from panelspark.sources import registry as reg
 from panelspark.sources import tracker, workplace
 
@@ -100,8 +101,8 @@ def enrich_panel(spark: SparkSession, base_dir: str, panel: DataFrame) -> DataFr
     return (
         panel.join(F.broadcast(wp_dates), "snapshot_date", "left")
         .join(F.broadcast(trk_dates), "snapshot_date", "left")
-        .join(wp, ["location_id", "workplace_date"], "left")
-        .join(trk, ["location_id", "tracker_month"], "left")
+        .join(shuffled(wp), ["location_id", "workplace_date"], "left")
+        .join(shuffled(trk), ["location_id", "tracker_month"], "left")
     )
 
 

@@ -21,11 +21,7 @@ HOURS_MIN, HOURS_MAX = 0.0, 100.0
 
 def validate_panel_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     panel = merge_panel(spark, base_dir)
-    expected = registered_places(register_snapshots(spark, base_dir)).agg(F.count(F.lit(1)).alias("_e"))
-    actual = panel.agg(F.count(F.lit(1)).alias("_a"))
-    row_count = actual.crossJoin(expected).select(
-        F.lit("row_count").alias("rule"), F.abs(F.col("_a") - F.col("_e")).alias("failing_rows")
-    )
+    expected = registered_places(register_snapshots(spark, base_dir)).agg(F.count("*"))
     rows = count_failures(
         panel,
         {
@@ -34,8 +30,10 @@ def validate_panel_rules(spark: SparkSession, base_dir: str) -> DataFrame:
             "beds_min": (F.col("care_home") == "Y") & (F.col("number_of_beds") < 1),
             "posts_min": F.col("workplace_posts") < 1,
         },
+        unique=["location_id", "snapshot_date"],
+        expected=expected,
     )
-    return report(row_count, duplicate_key_rows(panel, ["location_id", "snapshot_date"]), rows)
+    return report(rows)
 
 
 def write_validate_panel_rules(spark: SparkSession, base_dir: str, out_path: str) -> None:

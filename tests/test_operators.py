@@ -23,6 +23,7 @@ from panelspark.operators.timeseries import (
     rolling_mean_days,
 )
 from panelspark.operators.trend import rate_of_change_trendline
+from panelspark.session import shuffled
 
 D = dt.date
 
@@ -223,3 +224,19 @@ def test_rule_dictionary_report(spark):
     }
     with pytest.raises(ValueError):
         run_rules(df, {"no_such_rule": 1})
+
+
+def test_row_and_key_rules_read_the_table_once(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", -1), (None, 2)], "k string, v int")
+    read = spark.sparkContext.accumulator(0)
+    counted = spark.createDataFrame(rows.rdd.map(lambda r: (read.add(1), r)[1]), rows.schema)
+    expected = spark.range(3).agg(F.count("*"))
+    got = {r.rule: r.failing_rows for r in report(count_failures(counted, {"v_min": F.col("v") < 0}, ["k"], expected)).collect()}
+    assert got == {"v_min": 1, "key_unique": 2, "row_count": 1}
+    assert read.value == 4
+
+
+def test_tables_marked_to_be_shuffled_are_not_broadcast(spark):
+    few = spark.range(5)
+    plan = few.join(shuffled(few.groupBy("id").count()), "id", "left")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
