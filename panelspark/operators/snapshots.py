@@ -12,6 +12,8 @@ are indexed once (one row per distinct import date), so the expansion is an
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ def deltas_to_snapshots(
     snapshot_col: str = "snapshot_date",
     snapshot_dates: DataFrame | None = None,
     delta_dates: DataFrame | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Full snapshots from deltas holding at most one row per (key, date).
 
@@ -48,6 +51,10 @@ def deltas_to_snapshots(
     de-duplication that produced ``deltas``; ``delta_dates`` likewise
     supplies the delta dates (column named ``delta_date``).  The output keeps
     every delta column and adds ``snapshot_col``.
+
+    ``prepare`` gets the states before they are repeated for every snapshot
+    date, with the number of these dates in ``months``: filters and fills cost
+    far less there, and what it drops is never repeated.
     """
     if snapshot_dates is None:
         snapshot_dates = deltas.select(delta_date)
@@ -67,10 +74,13 @@ def deltas_to_snapshots(
         .withColumn("_next", F.lead("_start").over(w))
         .withColumn("_end", F.coalesce(F.col("_next") - 1, F.col("_last")))
         .where(F.col("_end") >= F.col("_start"))
-        .withColumn("_idx", F.explode(F.sequence("_start", "_end")))
+        .drop("_next", "_last")
     )
+    if prepare is not None:
+        ranged = prepare(ranged.withColumn("months", F.col("_end") - F.col("_start") + 1)).drop("months")
     return (
-        ranged.join(F.broadcast(idx), "_idx")
+        ranged.withColumn("_idx", F.explode(F.sequence("_start", "_end")))
+        .join(F.broadcast(idx), "_idx")
         .withColumnRenamed("_sd", snapshot_col)
-        .drop("_idx", "_start", "_end", "_next", "_last")
+        .drop("_idx", "_start", "_end")
     )

@@ -17,10 +17,11 @@ from panelspark.functions.parsing import parse_compact_date
 from panelspark.operators.outliers import null_far_from_median, null_long_repetitions
 from panelspark.plans.grouped_providers import dated_history, flag_whole_provider_accounts, stated_posts, write_grouped_provider_history
 from panelspark.plans.ingest import repeat_limit_days
-from panelspark.plans.panel import merged_panel_full
-from panelspark.plans.registry import bed_band, fill_over_time, primary_service
+from panelspark.plans.panel import enrich_panel, merged_panel_full, registered_places
+from panelspark.plans.registry import bed_band, fill_over_time, full_snapshots, primary_service
 from panelspark.session import cut_lineage
 from panelspark.sources.annual import clean_annual_returns, read_annual_returns
+from panelspark.sources.registry import read_registry_deltas
 
 # Winsorising care-home posts per bed.
 WINSOR_PERCENTILES = (0.025, 0.975)
@@ -34,30 +35,43 @@ POPULATED, MISSING = "populated", "missing data"
 
 
 def panel_with_register(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merged panel keeping the register columns the cleaning steps need."""
-    return merged_panel_full(
-        spark, base_dir, extra=["postal_code", "registration_date", "dormancy", "services"]
-    ).withColumn("services_offered", F.transform("services", lambda s: s["name"])).drop("services")
+    """Merged panel keeping the register columns that tell double registrations."""
+    return merged_panel_full(spark, base_dir, extra=["postal_code", "registration_date"])
 
 
-def repair_classes(panel: DataFrame) -> DataFrame:
-    """Fill class, beds and services over time, derive the primary service, fill beds."""
-    filled = fill_over_time(panel, "location_id", "snapshot_date", ["care_home", "number_of_beds", "services_offered"])
+def repair_classes(states: DataFrame) -> DataFrame:
+    """Fill class, beds and services over time, derive the primary service, fill beds.
+
+    ``states`` has a row for each state of a place in the register, and in
+    ``months`` the number of months that it lasted.
+    """
+    filled = fill_over_time(states, "location_id", "source_import_date", ["care_home", "number_of_beds", "services_offered"])
     filled = filled.withColumn("primary_service_type", primary_service("services_offered"))
-    mean_beds = (
-        filled.where(F.col("care_home") == "Y")
-        .groupBy("location_id")
-        .agg(F.avg("number_of_beds").cast("int").alias("_mean_beds"))
-    )
+    place = Window.partitionBy("location_id")
+    known = (F.col("care_home") == "Y") & F.col("number_of_beds").isNotNull()
+    beds = F.sum(F.when(known, F.col("number_of_beds").cast("double") * F.col("months"))).over(place)
+    mean_beds = (beds / F.sum(F.when(known, F.col("months"))).over(place)).cast("int")
     fill = (F.col("care_home") == "Y") & F.col("number_of_beds").isNull()
-    return (
-        filled.join(mean_beds, "location_id", "left")
-        .withColumn("number_of_beds", F.when(fill, F.col("_mean_beds")).otherwise(F.col("number_of_beds")))
-        .drop("_mean_beds")
-        .withColumn("beds_band", bed_band())
+    return filled.withColumn("number_of_beds", F.when(fill, mean_beds).otherwise(F.col("number_of_beds"))).withColumn(
+        "beds_band", bed_band()
     )
 
 
+def repaired_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The merged panel with repaired classes and capacity.
+
+    Only registered states count.  They are repaired before they are repeated
+    for every month, so that the panel carries no more than its own columns.
+    """
+    deltas = read_registry_deltas(spark, base_dir).withColumn("services_offered", F.transform("services", lambda s: s["name"]))
+    columns = ["provider_id", "registration_status", "location_type", "care_home", "number_of_beds", "dormancy", "services_offered"]
+
+    def repair(states: DataFrame) -> DataFrame:
+        return repair_classes(registered_places(states)).drop("registration_status", "location_type", "last_updated")
+
+    return enrich_panel(spark, base_dir, full_snapshots(deltas, columns, prepare=repair))
+
+
 def return_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean staff reported in annual returns per place (all years)."""
     return (
@@ -135,7 +149,7 @@ def clean_tracker_totals(df: DataFrame) -> DataFrame:
 
 
 def clean_panel_frames(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    panel = cut_lineage(repair_classes(panel_with_register(spark, base_dir)))
+    panel = cut_lineage(repaired_panel(spark, base_dir))
     flagged = cut_lineage(flag_grouped_providers(spark, base_dir, panel))
     history = dated_history(flagged)
     flagged = flagged.drop("whole_provider", "posts", "locations")
@@ -177,7 +191,7 @@ def clean_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def grouped_provider_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Panel rows with posts nulled where one account reports for a whole provider."""
-    panel = repair_classes(panel_with_register(spark, base_dir))
+    panel = repaired_panel(spark, base_dir)
     flagged = flag_grouped_providers(spark, base_dir, panel)
     return flagged.select(
         "location_id",
@@ -197,7 +211,7 @@ def write_clean_panel(spark: SparkSession, base_dir: str, out_path: str) -> None
 
 
 def winsorise_ratio_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    panel = cut_lineage(repair_classes(panel_with_register(spark, base_dir)))
+    panel = cut_lineage(repaired_panel(spark, base_dir))
     out = winsorise_posts_per_bed(panel, "workplace_posts", "workplace_posts_winsorised")
     return out.where(F.col("care_home") == "Y").select(
         "location_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,11 +42,15 @@ SPECIALISMS = [
 ]
 
 
-def full_snapshots(deltas: DataFrame, columns: Sequence[str]) -> DataFrame:
+def full_snapshots(
+    deltas: DataFrame, columns: Sequence[str], prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Full register snapshots holding ``columns`` of each place's latest delta.
 
     Only the requested columns enter the de-duplication payload, so the heavy
     nested rating and contact structures are not carried unless asked for.
+    ``prepare`` works on the states before they are repeated for every month,
+    see ``deltas_to_snapshots``.
     """
     cols = [c for c in columns if c not in ("location_id", "import_date", "last_updated")]
     one = latest_by(
@@ -58,7 +62,9 @@ def full_snapshots(deltas: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Dates straight from the delta files: a one-column scan, not a re-run of
     # the de-duplication above.
     dates = deltas.select(parse_compact_date("import_date").alias("source_import_date"))
-    return deltas_to_snapshots(typed, "location_id", "source_import_date", snapshot_dates=dates, delta_dates=dates)
+    return deltas_to_snapshots(
+        typed, "location_id", "source_import_date", snapshot_dates=dates, delta_dates=dates, prepare=prepare
+    )
 
 
 def registry_full_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,14 +185,13 @@ def registration_date_repair(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fill_over_time(df: DataFrame, partition: str, time_col: str, columns: Sequence[str]) -> DataFrame:
     """Fill nulls from the nearest earlier, else nearest later, non-null value."""
-    w = Window.partitionBy(partition).orderBy(time_col)
-    before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    for c in columns:
-        df = df.withColumn(
-            c, F.coalesce(F.last(c, ignorenulls=True).over(before), F.first(c, ignorenulls=True).over(after))
-        )
-    return df
+    rows = Window.partitionBy(partition)
+    before = rows.orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The later rows come first here, so that the last value seen is the nearest one.
+    after = rows.orderBy(F.col(time_col).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumns(
+        {c: F.coalesce(F.last(c, ignorenulls=True).over(before), F.last(c, ignorenulls=True).over(after)) for c in columns}
+    )
 
 
 def registry_fill_over_time(spark: SparkSession, base_dir: str) -> DataFrame:

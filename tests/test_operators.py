@@ -240,3 +240,16 @@ def test_tables_marked_to_be_shuffled_are_not_broadcast(spark):
     few = spark.range(5)
     plan = few.join(shuffled(few.groupBy("id").count()), "id", "left")._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_states_are_prepared_before_they_are_repeated(spark):
+    deltas = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("b", 2, "x")], "k string, d int, s string")
+    seen = {}
+
+    def prepare(states):
+        seen.update({(r.k, r.d): r.months for r in states.collect()})
+        return states.where("s = 'x'")
+
+    got = sorted((r.snapshot_date, r.k, r.s) for r in deltas_to_snapshots(deltas, "k", "d", prepare=prepare).collect())
+    assert seen == {("a", 1): 2, ("a", 3): 1, ("b", 2): 2}
+    assert got == [(1, "a", "x"), (2, "a", "x"), (2, "b", "x"), (3, "b", "x")]
