@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.parsing import parse_compact_date
 from panelspark.operators.dedupe import latest_by
 from panelspark.operators.snapshots import deltas_to_snapshots
+from panelspark.session import shuffled
 from panelspark.sources import registry as reg
 
 SNAPSHOT_COLUMNS = [
@@ -323,7 +324,7 @@ def registration_age_and_dormancy(spark: SparkSession, base_dir: str) -> DataFra
         F.min(F.when(F.col("_r") <= F.col("_first"), F.col("_r"))).alias("_min_valid"),
     )
     own = parse_compact_date("registration_date")
-    staged = snaps.join(history, "location_id", "left").withColumn(
+    staged = snaps.join(shuffled(history), "location_id", "left").withColumn(
         "_reg",
         F.coalesce(F.when(own <= F.col("_first"), own), F.col("_min_valid"), F.col("_first")),
     )
@@ -379,7 +380,7 @@ def registry_clean(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.min("_first").alias("_first"), F.min(F.when(F.col("_r") <= F.col("_first"), F.col("_r"))).alias("_min_valid"))
     )
     own = parse_compact_date("registration_date")
-    staged = snaps.join(history, "location_id", "left").withColumn(
+    staged = snaps.join(shuffled(history), "location_id", "left").withColumn(
         "imputed_registration_date", F.coalesce(F.when(own <= F.col("_first"), own), F.col("_min_valid"), F.col("_first"))
     ).withColumn("services_offered", reg.service_names()).withColumn(
         "_names", F.transform("specialisms", lambda s: s["name"])
@@ -393,7 +394,7 @@ def registry_clean(spark: SparkSession, base_dir: str) -> DataFrame:
         "region", "icb_code", "match_stage",
     ).withColumnRenamed("local_authority", "matched_local_authority")
     names = provider_name_join(spark, base_dir).select("provider_id", "provider_name", "brand_id").dropDuplicates(["provider_id"])
-    return staged.join(geography, ["location_id", "source_import_date"], "left").join(names, "provider_id", "left").select(
+    return staged.join(shuffled(geography), ["location_id", "source_import_date"], "left").join(shuffled(names), "provider_id", "left").select(
         "location_id", "snapshot_date", "source_import_date", "provider_id", "provider_name", "brand_id",
         "imputed_registration_date", "care_home", "number_of_beds", "services_offered", "primary_service_type",
         "specialism_dementia", "specialism_learning_disabilities", "specialism_mental_health",
