@@ -253,3 +253,10 @@ def test_states_are_prepared_before_they_are_repeated(spark):
     got = sorted((r.snapshot_date, r.k, r.s) for r in deltas_to_snapshots(deltas, "k", "d", prepare=prepare).collect())
     assert seen == {("a", 1): 2, ("a", 3): 1, ("b", 2): 2}
     assert got == [(1, "a", "x"), (2, "a", "x"), (2, "b", "x"), (3, "b", "x")]
+
+
+def test_maps_are_interpolated_key_by_key(spark):
+    rows = [("a", 1, {1: 0.0, 2: 1.0}), ("a", 2, None), ("a", 3, {1: 1.0, 2: 0.0}), ("a", 4, None)]
+    df = spark.createDataFrame(rows, "k string, t int, v map<int, double>")
+    got = {r.t: r.i for r in interpolate_linear(df, ["k"], "t", "v", "i", keep_known=True).collect()}
+    assert got == {1: {1: 0.0, 2: 1.0}, 2: {1: 0.5, 2: 0.5}, 3: {1: 1.0, 2: 0.0}, 4: None}
