@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.parsing import parse_compact_date
+from panelspark.session import spread
 from panelspark.sources.worker import read_worker_records
 
 
@@ -17,17 +18,21 @@ def workplace_turnover(records: DataFrame) -> DataFrame:
     two exports in a row have no row for them: they sent nothing, which doesn't
     mean that their staff left.
     """
-    places = records.select("worker_id", "establishment_id", "import_date").distinct()
-    dates = records.select("import_date").distinct()
-    following = dates.withColumn("next_import_date", F.lead("import_date").over(Window.orderBy("import_date")))
-    steps = F.broadcast(following.where("next_import_date is not null"))
-
-    # Where each worker is at the next export is known from the worker's own rows: one group per worker and step.
-    now = places.join(steps, "import_date").withColumn("_side", F.lit(0))
-    then = places.withColumnRenamed("import_date", "next_import_date").join(steps, "next_import_date").withColumn("_side", F.lit(1))
+    dates = records.select("import_date").distinct().where("import_date is not null")
+    order = Window.orderBy("import_date")
+    steps = dates.select("import_date", F.lead("import_date").over(order).alias("_next"), F.lag("import_date").over(order).alias("_previous"))
+
+    # A record counts for the step from its export and for the step to it.  All records of a worker are in one
+    # partition, so that they are shuffled once.
+    def step(start: str, end: str, side: int):
+        return F.struct(F.col(start).alias("import_date"), F.col(end).alias("next_import_date"), F.lit(side).alias("_side"))
+
+    both = F.array(step("import_date", "_next", 0), step("_previous", "import_date", 1))
+    places = spread(records.select("worker_id", "establishment_id", "import_date"), "worker_id").join(F.broadcast(steps), "import_date")
     worker = Window.partitionBy("worker_id", "import_date")
     per_place = (
-        now.unionByName(then)
+        places.select("worker_id", "establishment_id", F.inline(both))
+        .where("import_date is not null and next_import_date is not null")
         .groupBy("worker_id", "import_date", "next_import_date", "establishment_id")
         .agg((F.min("_side") == 0).alias("_now"), (F.max("_side") == 1).alias("_then"))
         .withColumn("_anywhere", F.max("_then").over(worker))
