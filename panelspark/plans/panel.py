@@ -89,7 +89,8 @@ def enrich_panel(spark: SparkSession, base_dir: str, panel: DataFrame) -> DataFr
     """Add the aligned workplace and tracker figures to panel rows.
 
     The date alignment runs on the distinct dates of the raw files (cheap
-    column scans); the figures then join on (place, aligned date).
+    column scans).  The figures take on the panel dates that they are for, so
+    that both join on (place, panel date) and the panel is shuffled once.
     """
     wp = workplace_for_panel(spark, base_dir)
     trk = tracker.clean_tracker(tracker.read_tracker_returns(spark, base_dir)).select(
@@ -98,11 +99,12 @@ def enrich_panel(spark: SparkSession, base_dir: str, panel: DataFrame) -> DataFr
     dates = register_dates(spark, base_dir)
     wp_dates = align_dates(dates, "snapshot_date", workplace_dates(spark, base_dir), "workplace_date", "workplace_date")
     trk_dates = align_dates(dates, "snapshot_date", tracker_months(spark, base_dir), "tracker_month", "tracker_month")
+    key = ["location_id", "snapshot_date"]
     return (
         panel.join(F.broadcast(wp_dates), "snapshot_date", "left")
         .join(F.broadcast(trk_dates), "snapshot_date", "left")
-        .join(shuffled(wp), ["location_id", "workplace_date"], "left")
-        .join(shuffled(trk), ["location_id", "tracker_month"], "left")
+        .join(shuffled(wp.join(F.broadcast(wp_dates), "workplace_date").drop("workplace_date")), key, "left")
+        .join(shuffled(trk.join(F.broadcast(trk_dates), "tracker_month").drop("tracker_month")), key, "left")
     )
 
 
