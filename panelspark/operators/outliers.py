@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.session import cut_lineage
 
 def exact_quantile(
     df: DataFrame,
@@ -106,10 +107,9 @@ def null_far_from_median(
     is the exact ``q`` quantile of the absolute deviations over all rows of
     the same ``group_cols``.
     """
-    medians = df.groupBy(*entity_cols, *group_cols).agg(F.median(value_col).alias(median_out))
-    staged = df.join(medians, [*entity_cols, *group_cols], "left").withColumn(
-        "_dev", F.abs(F.col(value_col) - F.col(median_out))
-    )
+    median = F.median(value_col).over(Window.partitionBy(*entity_cols, *group_cols))
+    # Both the threshold and the result read the deviations: written once, what led to them isn't repeated.
+    staged = cut_lineage(df.withColumn(median_out, median).withColumn("_dev", F.abs(F.col(value_col) - F.col(median_out))))
     # One threshold per group; its size depends on the caller's groups, so the
     # join strategy is left to adaptive execution (broadcast when measured small).
     thresholds = exact_quantile(staged, group_cols, "_dev", q, out="_thr")
