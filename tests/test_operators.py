@@ -260,3 +260,18 @@ def test_maps_are_interpolated_key_by_key(spark):
     df = spark.createDataFrame(rows, "k string, t int, v map<int, double>")
     got = {r.t: r.i for r in interpolate_linear(df, ["k"], "t", "v", "i", keep_known=True).collect()}
     assert got == {1: {1: 0.0, 2: 1.0}, 2: {1: 0.5, 2: 0.5}, 3: {1: 1.0, 2: 0.0}, 4: None}
+
+
+def test_distances_from_the_median_are_worked_out_once(spark):
+    values = spark.range(40).selectExpr("cast(id % 4 as string) as place", "'all' as kind", "cast(id as double) as value")
+    out = null_far_from_median(values.repartition(2), ["place"], ["kind"], "value", 0.5)
+    assert "Repartition" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert out.where("cleaned is not null").count() == 24
+
+
+def test_months_outside_the_known_ones_take_the_nearest_value(spark):
+    series = spark.createDataFrame([("a", t, {1: v} if v else None) for t, v in enumerate([None, 2.0, None, 4.0, None])], "place string, t int, value map<int,double>")
+    out = interpolate_linear(series, ["place"], "t", "value", "filled", keep_known=True, extend=True)
+    assert [r.filled[1] for r in out.orderBy("t").collect()] == [2.0, 2.0, 3.0, 4.0, 4.0]
+    # One window looks back and one ahead: no further sorts of the filled values.
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2
