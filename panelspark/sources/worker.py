@@ -13,6 +13,7 @@ from panelspark.functions.parsing import (
     to_double,
     trimmed,
 )
+from panelspark.session import spread
 from panelspark.sources.tables import read_table
 
 UNKNOWN_ROLE = "-1"
@@ -49,6 +50,7 @@ def resolve_unknown_roles(workers: DataFrame, role_col: str = "main_job_role") -
     one worker on the same date are ordered by their role to make the choice
     deterministic.
     """
+    workers = spread(workers, "worker_id", "import_date")
     known = F.when(F.col(role_col) != UNKNOWN_ROLE, F.col(role_col))
     # Per worker and date, one representative known role, so that "earlier"
     # and "later" can be strict with respect to the date.
