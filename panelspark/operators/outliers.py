@@ -83,13 +83,14 @@ def null_long_repetitions(
     filled = F.last(value_col, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     staged = df.withColumn("_ff", filled)
     change = F.when(F.lag("_ff").over(w).eqNullSafe(F.col("_ff")) & F.lag(F.lit(1)).over(w).isNotNull(), 0).otherwise(1)
-    staged = staged.withColumn("_chg", change).withColumn(
-        "_run", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Rows without a time come first; a run that has any starts at its first known time.
+    starts = F.when((change == 1) | F.lag(time_col).over(w).isNull(), F.col(time_col))
+    staged = staged.withColumn("_start", starts).withColumn(
+        "_start", F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    w_run = Window.partitionBy(*partition, "_run")
-    staged = staged.withColumn(days_out, F.datediff(F.col(time_col), F.min(time_col).over(w_run)))
+    staged = staged.withColumn(days_out, F.datediff(F.col(time_col), F.col("_start")))
     cleaned = F.when(F.col(days_out) <= limit_days, F.col(value_col))
-    return staged.withColumn(out, cleaned).drop("_ff", "_chg", "_run")
+    return staged.withColumn(out, cleaned).drop("_ff", "_start")
 
 
 def null_far_from_median(
@@ -110,9 +111,8 @@ def null_far_from_median(
     median = F.median(value_col).over(Window.partitionBy(*entity_cols, *group_cols))
     # Both the threshold and the result read the deviations: written once, what led to them isn't repeated.
     staged = cut_lineage(df.withColumn(median_out, median).withColumn("_dev", F.abs(F.col(value_col) - F.col(median_out))))
-    # One threshold per group; its size depends on the caller's groups, so the
-    # join strategy is left to adaptive execution (broadcast when measured small).
-    thresholds = exact_quantile(staged, group_cols, "_dev", q, out="_thr")
+    # One threshold per group.  Groups are few and large: a shuffle by group would leave all rows to a few tasks.
+    thresholds = F.broadcast(exact_quantile(staged, group_cols, "_dev", q, out="_thr"))
     return (
         staged.join(thresholds, list(group_cols), "left")
         .withColumn(out, F.when(F.col("_dev") <= F.col("_thr"), F.col(value_col)))

@@ -29,14 +29,16 @@ def _whole(partition: Sequence[str], time_col: str) -> Window:
     )
 
 
-def _reversed(partition: Sequence[str], time_col: str) -> Window:
-    """An entity's rows from the last to the first.
+def _neighbours(partition: Sequence[str], time_col: str) -> dict[str, Column]:
+    """The nearest known values of ``_point`` before and after each row, as ``_p`` and ``_n``.
 
-    What follows a row is read through this order as what came before it,
-    which Spark keeps up row by row; a frame that ends with the series is
-    computed anew for every row.
+    Both are read in one order of the rows, so that they are sorted once.
     """
-    return Window.partitionBy(*partition).orderBy(F.col(time_col).desc())
+    w = Window.partitionBy(*partition).orderBy(time_col)
+    return {
+        "_p": F.last("_point", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+        "_n": F.expr("lead(_point, 1) ignore nulls").over(w),
+    }
 
 
 def interpolate_linear(
@@ -62,10 +64,7 @@ def interpolate_linear(
     maps = isinstance(df.schema[value_col].dataType, MapType)
     known = F.col(value_col) if maps else F.col(value_col).cast("double")
     point = F.when(F.col(value_col).isNotNull(), F.struct(t.alias("t"), known.alias("v")))
-    w = Window.partitionBy(*partition).orderBy(time_col)
-    prev = F.last(point, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    nxt = F.last(point, ignorenulls=True).over(_reversed(partition, time_col).rowsBetween(Window.unboundedPreceding, -1))
-    staged = df.withColumn("_p", prev).withColumn("_n", nxt).withColumn("_t", t)
+    staged = df.withColumns({"_t": t, "_point": point}).withColumns(_neighbours(partition, time_col))
 
     def between(start: Column, end: Column) -> Column:
         return start + (end - start) * (F.col("_t") - F.col("_p.t")) / (F.col("_n.t") - F.col("_p.t"))
@@ -80,7 +79,7 @@ def interpolate_linear(
         filled = F.when(F.col(value_col).isNull(), nearest)
     if keep_known:
         filled = F.when(F.col(value_col).isNotNull(), known).otherwise(filled)
-    return staged.withColumn(out, filled).drop("_p", "_n", "_t")
+    return staged.withColumn(out, filled).drop("_p", "_n", "_t", "_point")
 
 
 def forward_fill_limited(
@@ -162,14 +161,7 @@ def follow_trend(
     """
     t, m = _time_number(df, time_col), F.col(trend_col).cast("double")
     point = F.when(F.col(value_col).isNotNull(), F.struct(t.alias("t"), F.col(value_col).cast("double").alias("v"), m.alias("m")))
-    w = Window.partitionBy(*partition).orderBy(time_col)
-    staged = df.withColumns(
-        {
-            "_t": t,
-            "_p": F.last(point, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-            "_n": F.last(point, ignorenulls=True).over(_reversed(partition, time_col).rowsBetween(Window.unboundedPreceding, -1)),
-        }
-    )
+    staged = df.withColumns({"_t": t, "_point": point}).withColumns(_neighbours(partition, time_col))
 
     def along(start: str, to: Column) -> Column:
         return F.when((to != 0) & (F.col(f"{start}.m") != 0), F.col(f"{start}.v") * to / F.col(f"{start}.m"))
@@ -183,7 +175,7 @@ def follow_trend(
         .when(F.col("_p").isNotNull() & F.col("_n").isNotNull(), between)
         .otherwise(F.coalesce(along("_p", m), along("_n", m)))
     )
-    return staged.withColumn(out, filled).drop("_t", "_p", "_n")
+    return staged.withColumn(out, filled).drop("_t", "_p", "_n", "_point")
 
 
 def rolling_mean_days(

@@ -18,6 +18,7 @@ from panelspark.operators.snapshots import deltas_to_snapshots
 from panelspark.operators.split import group_split
 from panelspark.operators.timeseries import (
     extrapolate_by_model,
+    follow_trend,
     forward_fill_limited,
     interpolate_linear,
     rolling_mean_days,
@@ -273,5 +274,27 @@ def test_months_outside_the_known_ones_take_the_nearest_value(spark):
     series = spark.createDataFrame([("a", t, {1: v} if v else None) for t, v in enumerate([None, 2.0, None, 4.0, None])], "place string, t int, value map<int,double>")
     out = interpolate_linear(series, ["place"], "t", "value", "filled", keep_known=True, extend=True)
     assert [r.filled[1] for r in out.orderBy("t").collect()] == [2.0, 2.0, 3.0, 4.0, 4.0]
-    # One window looks back and one ahead: no further sorts of the filled values.
-    assert out._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2
+    # One window looks both back and ahead: no further sorts of the filled values.
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+
+
+def test_series_are_completed_and_judged_in_one_sort(spark):
+    rows = [("a", dt.date(2024, m, 1), v, 1.0) for m, v in enumerate([None, 4.0, None, None, 10.0, None], 1)]
+    df = spark.createDataFrame(rows, "place string, month date, value double, trend double").repartition(2, "place")
+    filled = follow_trend(interpolate_linear(df, ["place"], "month", "value", "line"), ["place"], "month", "value", "trend", "along")
+    out = null_long_repetitions(filled, ["place"], "month", "value", F.lit(60))
+    assert out._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    got = [(r.line and round(r.line, 2), round(r.along, 2), r.days_repeated, r.cleaned) for r in out.orderBy("month").collect()]
+    assert got == [(None, 4.0, 0, None), (None, 4.0, 0, 4.0), (5.93, 5.93, 29, None), (8.0, 8.0, 60, None), (None, 10.0, 0, 10.0), (None, 10.0, 31, None)]
+
+
+def test_repetitions_count_from_the_first_known_time(spark):
+    rows = [("a", None, 5), ("a", dt.date(2024, 1, 1), 5), ("a", dt.date(2024, 3, 1), 5)]
+    out = null_long_repetitions(spark.createDataFrame(rows, "place string, month date, value int"), ["place"], "month", "value", F.lit(30))
+    assert [(r.days_repeated, r.cleaned) for r in out.orderBy("month").collect()] == [(None, None), (0, 5), (60, None)]
+
+
+def test_thresholds_join_without_dealing_rows_by_group(spark):
+    df = spark.createDataFrame([("a", "k", 1), ("a", "k", 9), ("b", "k", 2)], "place string, kind string, value int")
+    plan = null_far_from_median(df, ["place"], ["kind"], "value")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
