@@ -298,3 +298,10 @@ def test_thresholds_join_without_dealing_rows_by_group(spark):
     df = spark.createDataFrame([("a", "k", 1), ("a", "k", 9), ("b", "k", 2)], "place string, kind string, value int")
     plan = null_far_from_median(df, ["place"], ["kind"], "value")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_trendline_reads_its_series_from_one_written_table(spark):
+    rows = [("a", "x", dt.date(2024, m, 1), 10.0 * m) for m in (1, 2, 3)]
+    out = rate_of_change_trendline(spark.createDataFrame(rows, "e string, c string, t date, v double"), "e", ["c"], "t", "v")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2 and "hashpartitioning(e" not in plan
