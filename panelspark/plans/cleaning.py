@@ -19,7 +19,7 @@ from panelspark.plans.grouped_providers import dated_history, flag_whole_provide
 from panelspark.plans.ingest import repeat_limit_days
 from panelspark.plans.panel import enrich_panel, merged_panel_full, registered_places
 from panelspark.plans.registry import bed_band, fill_over_time, full_snapshots, primary_service
-from panelspark.session import cut_lineage
+from panelspark.session import cut_lineage, spread
 from panelspark.sources.annual import clean_annual_returns, read_annual_returns
 from panelspark.sources.registry import read_registry_deltas
 
@@ -136,7 +136,7 @@ def clean_tracker_totals(df: DataFrame) -> DataFrame:
         (F.col("care_home") != "Y") | F.col("number_of_beds").isNull() | (F.col("number_of_beds") <= 0) | ratio.between(lo, hi),
         F.col("tracker_total_employed"),
     )
-    staged = df.withColumn("_trk", bounded).withColumn(
+    staged = spread(df, "location_id").withColumn("_trk", bounded).withColumn(
         "_kind", F.when(F.col("care_home") == "Y", "care_home").otherwise("community")
     )
     staged = null_long_repetitions(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.operators.timeseries import follow_trend, null_unchanged
 from panelspark.plans.panel import merged_panel_full
 from panelspark.plans.registry import primary_service
+from panelspark.session import spread
 from panelspark.sources.annual import clean_annual_returns, read_annual_returns
 
 #: Least posts per employed person for a pair of figures to count for the national ratio.
@@ -21,7 +22,7 @@ def people_in_returns(spark: SparkSession, base_dir: str, panel: DataFrame) -> D
     returns = clean_annual_returns(read_annual_returns(spark, base_dir)).where("care_home = 'N'")
     yearly = returns.groupBy("location_id", F.col("submission_date").alias("snapshot_date")).agg(F.max(F.struct(F.lit(1), "people_directly_employed")).alias("_return"))
     # Returns and panel rows of a place in one order: each row takes the return before it.
-    both = panel.withColumn("_row", F.lit(True)).unionByName(yearly, allowMissingColumns=True)
+    both = spread(panel.withColumn("_row", F.lit(True)).unionByName(yearly, allowMissingColumns=True), "location_id")
     until = Window.partitionBy("location_id").orderBy("snapshot_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     latest = F.last("_return", ignorenulls=True).over(until)
     return both.withColumn("people", latest["people_directly_employed"]).where("_row").drop("_return", "_row")
