@@ -24,7 +24,7 @@ from panelspark.operators.timeseries import (
     rolling_mean_days,
 )
 from panelspark.operators.trend import rate_of_change_trendline
-from panelspark.session import shuffled
+from panelspark.session import cut_lineage, shuffled
 
 D = dt.date
 
@@ -305,3 +305,10 @@ def test_trendline_reads_its_series_from_one_written_table(spark):
     out = rate_of_change_trendline(spark.createDataFrame(rows, "e string, c string, t date, v double"), "e", ["c"], "t", "v")
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 2 and "hashpartitioning(e" not in plan
+
+
+def test_written_tables_are_read_by_part(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "model string, value int")
+    part = cut_lineage(df, "model").where("model = 'a'")
+    assert "PartitionFilters: [isnotnull(model" in part._jdf.queryExecution().executedPlan().toString()
+    assert part.columns == df.columns and [tuple(r) for r in part.collect()] == [("a", 1)]
