@@ -15,6 +15,7 @@ from panelspark.functions.parsing import parse_compact_date
 from panelspark.operators.dedupe import latest_by
 from panelspark.operators.joins import left_join_present_keys
 from panelspark.plans.panel import merged_panel_full
+from panelspark.session import cut_lineage, shuffled
 from panelspark.sources.annual import clean_annual_returns, read_annual_returns
 from panelspark.sources.sinks import latest_run, write_run
 from panelspark.sources.tables import read_table
@@ -39,24 +40,30 @@ def stated_posts(spark: SparkSession, base_dir: str, panel: DataFrame) -> DataFr
     return joined.withColumn("posts", F.coalesce("_stated", "workplace_posts")).drop("_stated")
 
 
-def flag_whole_provider_accounts(panel: DataFrame, returns: DataFrame) -> DataFrame:
-    """``panel`` (with ``posts``) and whether a row's account reports for its whole provider, in ``whole_provider``.
+def only_accounts(panel: DataFrame) -> DataFrame:
+    """The rows of ``panel`` (with ``return_mean``) whose account is the only one of a provider with several places.
 
-    The provider has several places but one account, and its posts are too
-    many for the place's beds, or outside care homes for the people of its
-    annual returns.  Unknown and zero bed counts say nothing.
+    They get the provider's figures for that month.  There are few of them,
+    and no other row can stand for a whole provider.
     """
-    staged = panel.join(returns, "location_id", "left")
     provider = F.struct("provider_id", "snapshot_date").alias("_key")
-    totals = staged.groupBy(provider).agg(
+    totals = panel.groupBy(provider).agg(
         F.count("*").alias("locations"),
         F.count("establishment_id").alias("_with_account"),
         F.sum("number_of_beds").alias("_beds"),
         F.count("return_mean").alias("_returns"),
         F.sum("return_mean").alias("_return_sum"),
     )
-    # The few providers with one account and several places are all that can match.
-    totals = totals.where("locations > 1 and _with_account = 1")
+    totals = totals.where("locations > 1 and _with_account = 1").drop("_with_account")
+    return panel.where("establishment_id is not null").withColumn("_key", provider).join(shuffled(totals), "_key").drop("_key")
+
+
+def whole_provider_rows(accounts: DataFrame) -> DataFrame:
+    """The rows of ``only_accounts`` (with ``posts``) whose account reports for its whole provider.
+
+    Its posts are too many for the place's beds, or outside care homes for the
+    people of its annual returns.  Unknown and zero bed counts say nothing.
+    """
     posts = F.col("posts")
 
     def reaches(times: float, figure: str):
@@ -66,22 +73,40 @@ def flag_whole_provider_accounts(panel: DataFrame, returns: DataFrame) -> DataFr
     many_returns = (F.col("_returns") > 1) & reaches(ALL_RETURNS_TIMES, "_return_sum")
     community = (posts >= COMMUNITY_POSTS) & F.col("return_mean").isNotNull() & (reaches(OWN_RETURN_TIMES, "return_mean") | many_returns)
     flagged = F.when(F.col("care_home") == "Y", care_home).when(F.col("care_home") == "N", community)
-    joined = staged.withColumn("_key", provider).join(totals, "_key", "left")
-    return joined.withColumn("whole_provider", F.coalesce(flagged & F.col("locations").isNotNull(), F.lit(False))).drop(
-        "_key", "_with_account", "_beds", "_returns", "_return_sum"
-    )
+    return accounts.where(flagged).drop("_beds", "_returns", "_return_sum")
 
 
-def flagged_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    returns = clean_annual_returns(read_annual_returns(spark, base_dir)).groupBy("location_id").agg(F.avg("people_directly_employed").alias("return_mean"))
-    return flag_whole_provider_accounts(stated_posts(spark, base_dir, merged_panel_full(spark, base_dir)), returns)
+def mark_whole_providers(panel: DataFrame, hits: DataFrame) -> DataFrame:
+    """``panel`` with ``whole_provider``, whether a row is in ``hits``, and then its provider's number of ``locations``.
+
+    The months of a place join together, so that the panel can stay dealt by place.
+    """
+    months = hits.groupBy("location_id", "snapshot_date").agg(F.max("locations").alias("locations"))
+    places = months.groupBy("location_id").agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "locations"))).alias("_months"))
+    marked = panel.join(places.hint("shuffle_hash"), "location_id", "left").withColumn("locations", F.try_element_at("_months", F.col("snapshot_date")))
+    return marked.withColumn("whole_provider", F.col("locations").isNotNull()).drop("_months")
+
+
+def flag_whole_provider_accounts(panel: DataFrame, returns: DataFrame) -> DataFrame:
+    """``panel`` (with ``posts``) and whether a row's account reports for its whole provider, in ``whole_provider``."""
+    staged = panel.join(returns, "location_id", "left")
+    return mark_whole_providers(staged, whole_provider_rows(only_accounts(staged)))
+
+
+def return_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean staff reported in annual returns per place (all years)."""
+    return clean_annual_returns(read_annual_returns(spark, base_dir)).groupBy("location_id").agg(F.avg("people_directly_employed").alias("return_mean"))
 
 
 def dated_history(flagged: DataFrame) -> DataFrame:
     """One row per place that was ever flagged, with its figures when it was first."""
-    dates = flagged.select("snapshot_date").distinct()
+    return history_of(flagged.where("whole_provider"), flagged)
+
+
+def history_of(hits: DataFrame, panel: DataFrame) -> DataFrame:
+    """``dated_history`` of the flagged rows ``hits`` among the months of ``panel``."""
+    dates = panel.select("snapshot_date").distinct()
     following = dates.select(F.col("snapshot_date").alias("last_flagged"), F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("fixed_date"))
-    hits = flagged.where("whole_provider")
     first = latest_by(
         hits.withColumn("first_flagged", F.col("snapshot_date")),
         ["location_id"],
@@ -94,7 +119,12 @@ def dated_history(flagged: DataFrame) -> DataFrame:
 
 
 def grouped_provider_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dated_history(flagged_panel(spark, base_dir))
+    returns = return_means(spark, base_dir)
+    # Returns belong to places: they join the register's states before these are repeated for every month.
+    panel = merged_panel_full(spark, base_dir, prepare=lambda states: states.join(shuffled(returns), "location_id", "left"))
+    # Written once with the few columns that the history needs, as the months, the providers and the accounts are read apart.
+    panel = cut_lineage(panel.select("location_id", "snapshot_date", "provider_id", "care_home", "number_of_beds", "return_mean", "establishment_id", "workplace_date", "workplace_posts"))
+    return history_of(cut_lineage(whole_provider_rows(stated_posts(spark, base_dir, only_accounts(panel)))), panel)
 
 
 def merge_history(earlier: DataFrame, current: DataFrame) -> DataFrame:

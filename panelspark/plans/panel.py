@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.parsing import ISO_DATE, blank_to_null, month_start, parse_compact_date, parse_date, to_int
 from panelspark.operators.asof import align_dates
 from panelspark.plans.registry import full_snapshots
-from panelspark.session import shuffled
+from panelspark.session import shuffled, spread
 from panelspark.sources import registry as reg
 from panelspark.sources import tracker, workplace
 
@@ -36,10 +36,10 @@ PANEL_COLUMNS = [
 ]
 
 
-def register_snapshots(spark: SparkSession, base_dir: str, extra=()) -> DataFrame:
+def register_snapshots(spark: SparkSession, base_dir: str, extra=(), prepare=None) -> DataFrame:
     deltas = reg.read_registry_deltas(spark, base_dir)
     cols = ["provider_id", "registration_status", "location_type", "care_home", "number_of_beds", "local_authority"]
-    return full_snapshots(deltas, cols + [c for c in extra if c not in cols])
+    return full_snapshots(deltas, cols + [c for c in extra if c not in cols], prepare)
 
 
 def registered_places(snapshots: DataFrame) -> DataFrame:
@@ -90,7 +90,9 @@ def enrich_panel(spark: SparkSession, base_dir: str, panel: DataFrame) -> DataFr
 
     The date alignment runs on the distinct dates of the raw files (cheap
     column scans).  The figures take on the panel dates that they are for, so
-    that both join on (place, panel date) and the panel is shuffled once.
+    that both join on (place, panel date) and the panel is shuffled once, over
+    all shuffle partitions: its rows compress so well that few tasks would
+    otherwise sort them all.
     """
     wp = workplace_for_panel(spark, base_dir)
     trk = tracker.clean_tracker(tracker.read_tracker_returns(spark, base_dir)).select(
@@ -100,18 +102,25 @@ def enrich_panel(spark: SparkSession, base_dir: str, panel: DataFrame) -> DataFr
     wp_dates = align_dates(dates, "snapshot_date", workplace_dates(spark, base_dir), "workplace_date", "workplace_date")
     trk_dates = align_dates(dates, "snapshot_date", tracker_months(spark, base_dir), "tracker_month", "tracker_month")
     key = ["location_id", "snapshot_date"]
+    dated = panel.join(F.broadcast(wp_dates), "snapshot_date", "left").join(F.broadcast(trk_dates), "snapshot_date", "left")
     return (
-        panel.join(F.broadcast(wp_dates), "snapshot_date", "left")
-        .join(F.broadcast(trk_dates), "snapshot_date", "left")
+        spread(dated, *key)
         .join(shuffled(wp.join(F.broadcast(wp_dates), "workplace_date").drop("workplace_date")), key, "left")
         .join(shuffled(trk.join(F.broadcast(trk_dates), "tracker_month").drop("tracker_month")), key, "left")
     )
 
 
-def merged_panel_full(spark: SparkSession, base_dir: str, extra=()) -> DataFrame:
-    """The merged panel with the register columns kept for later stages."""
-    panel = registered_places(register_snapshots(spark, base_dir, extra))
-    return enrich_panel(spark, base_dir, panel)
+def merged_panel_full(spark: SparkSession, base_dir: str, extra=(), prepare=None) -> DataFrame:
+    """The merged panel with the register columns kept for later stages.
+
+    ``prepare`` gets the registered states before they are repeated for every
+    month, see ``deltas_to_snapshots``.
+    """
+
+    def registered(states: DataFrame) -> DataFrame:
+        return registered_places(states) if prepare is None else prepare(registered_places(states))
+
+    return enrich_panel(spark, base_dir, register_snapshots(spark, base_dir, extra, registered))
 
 
 def merge_panel(spark: SparkSession, base_dir: str) -> DataFrame:

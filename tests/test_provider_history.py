@@ -34,6 +34,16 @@ def test_only_accounts_for_a_whole_provider_are_flagged(spark):
     assert {r.location_id for r in flagged(spark, rows).where("whole_provider").collect()} == {"a", "c"}
 
 
+def test_only_rows_with_accounts_meet_their_providers(spark):
+    day = MONTHS[0]
+    rows = [("a", day, "p1", "Y", 10, 1, 40.0), ("b", day, "p1", "Y", 30, None, None), ("c", day, "p2", "Y", 10, 2, 40.0)]
+    out = flagged(spark, rows)
+    assert {(r.location_id, r.whole_provider, r.locations) for r in out.collect()} == {("a", True, 2), ("b", False, None), ("c", False, None)}
+    # The panel itself is joined by place alone, so that it can stay dealt by place.
+    joins = [line for line in out._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    assert joins and all("location_id" in line for line in joins)
+
+
 def test_a_later_run_keeps_earlier_dates(spark):
     def rows(months, posts):
         return [row for m, p in zip(months, posts) for row in (("a", m, "p", "Y", 10, 1, p), ("b", m, "p", "Y", 10, None, None))]
