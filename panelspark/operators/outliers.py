@@ -112,7 +112,8 @@ def null_far_from_median(
     # Both the threshold and the result read the deviations: written once, what led to them isn't repeated.
     staged = cut_lineage(df.withColumn(median_out, median).withColumn("_dev", F.abs(F.col(value_col) - F.col(median_out))))
     # One threshold per group.  Groups are few and large: a shuffle by group would leave all rows to a few tasks.
-    thresholds = F.broadcast(exact_quantile(staged, group_cols, "_dev", q, out="_thr"))
+    # They are written too, so that the result can be read several times.
+    thresholds = F.broadcast(cut_lineage(exact_quantile(staged, group_cols, "_dev", q, out="_thr")))
     return (
         staged.join(thresholds, list(group_cols), "left")
         .withColumn(out, F.when(F.col("_dev") <= F.col("_thr"), F.col(value_col)))

@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.parsing import parse_compact_date
 from panelspark.operators.outliers import null_far_from_median, null_long_repetitions
-from panelspark.plans.grouped_providers import dated_history, flag_whole_provider_accounts, stated_posts, write_grouped_provider_history
+from panelspark.plans.grouped_providers import (
+    history_of,
+    mark_whole_providers,
+    only_accounts,
+    return_means,
+    stated_posts,
+    whole_provider_rows,
+    write_grouped_provider_history,
+)
 from panelspark.plans.ingest import repeat_limit_days
 from panelspark.plans.panel import enrich_panel, merged_panel_full, registered_places
 from panelspark.plans.registry import bed_band, fill_over_time, full_snapshots, primary_service
-from panelspark.session import cut_lineage, spread
-from panelspark.sources.annual import clean_annual_returns, read_annual_returns
+from panelspark.session import cut_lineage, shuffled, spread
 from panelspark.sources.registry import read_registry_deltas
 
 # Winsorising care-home posts per bed.
@@ -57,34 +64,32 @@ def repair_classes(states: DataFrame) -> DataFrame:
     )
 
 
-def repaired_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+def repaired_panel(spark: SparkSession, base_dir: str, facts: DataFrame | None = None) -> DataFrame:
     """The merged panel with repaired classes and capacity.
 
     Only registered states count.  They are repaired before they are repeated
     for every month, so that the panel carries no more than its own columns.
+    ``facts`` has one row per place, and joins there too.
     """
     deltas = read_registry_deltas(spark, base_dir).withColumn("services_offered", F.transform("services", lambda s: s["name"]))
     columns = ["provider_id", "registration_status", "location_type", "care_home", "number_of_beds", "services_offered"]
 
     def repair(states: DataFrame) -> DataFrame:
-        return repair_classes(registered_places(states)).drop("registration_status", "location_type", "last_updated", "services_offered")
+        repaired = repair_classes(registered_places(states)).drop("registration_status", "location_type", "last_updated", "services_offered")
+        return repaired if facts is None else repaired.join(shuffled(facts), "location_id", "left")
 
     return enrich_panel(spark, base_dir, full_snapshots(deltas, columns, prepare=repair))
 
 
-def return_means(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean staff reported in annual returns per place (all years)."""
-    return (
-        clean_annual_returns(read_annual_returns(spark, base_dir))
-        .groupBy("location_id")
-        .agg(F.avg("people_directly_employed").alias("return_mean"))
-    )
-
+def flag_grouped_providers(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The repaired panel with ``grouped_provider``, whether a place's account reports for its whole provider, and its history.
 
-def flag_grouped_providers(spark: SparkSession, base_dir: str, panel: DataFrame) -> DataFrame:
-    """``panel`` with ``grouped_provider``: whether the place's account reports for its whole provider."""
-    flagged = flag_whole_provider_accounts(stated_posts(spark, base_dir, panel), return_means(spark, base_dir))
-    return flagged.withColumn("grouped_provider", F.col("whole_provider"))
+    The panel is dealt by place.
+    """
+    panel = cut_lineage(repaired_panel(spark, base_dir, return_means(spark, base_dir)))
+    hits = cut_lineage(whole_provider_rows(stated_posts(spark, base_dir, only_accounts(panel))))
+    flagged = mark_whole_providers(spread(panel, "location_id"), hits).withColumnRenamed("whole_provider", "grouped_provider").drop("locations")
+    return flagged, history_of(hits, panel)
 
 
 def winsorise_posts_per_bed(df: DataFrame, posts: str, out: str) -> DataFrame:
@@ -98,21 +103,21 @@ def winsorise_posts_per_bed(df: DataFrame, posts: str, out: str) -> DataFrame:
     that no class is gathered into one task.
     """
     ch = (F.col("care_home") == "Y") & F.col(posts).isNotNull() & (F.col("number_of_beds") > 0)
-    staged = df.withColumn("_ratio", F.when(ch, F.try_divide(F.col(posts), F.col("number_of_beds"))))
-    band_mean = staged.groupBy("beds_band").agg(F.avg("_ratio").alias("_band_mean"))
-    staged = staged.join(F.broadcast(band_mean), "beds_band", "left")
+    ratio = F.try_divide(F.col(posts), F.col("number_of_beds"))
+    # Means, percentiles and bounds only read the homes with known posts: written once, what led to them isn't repeated.
+    homes = cut_lineage(df.where(ch).select("beds_band", "primary_service_type", "number_of_beds", posts, ratio.alias("_ratio")))
+    band_mean = homes.groupBy("beds_band").agg(F.avg("_ratio").alias("_band_mean"))
+    homes = homes.join(F.broadcast(band_mean), "beds_band", "left")
     expected = F.col("number_of_beds") * F.col("_band_mean")
-    staged = staged.withColumn(
-        "_resid", F.when(ch & (expected > 0), F.try_divide(F.col(posts) - expected, F.sqrt(expected)))
-    )
+    homes = homes.withColumn("_resid", F.when(expected > 0, F.try_divide(F.col(posts) - expected, F.sqrt(expected))))
     lo_p, hi_p = WINSOR_PERCENTILES
-    cuts = staged.groupBy("primary_service_type").agg(
+    cuts = homes.groupBy("primary_service_type").agg(
         F.percentile_approx("_resid", lo_p, 10000).alias("_lo"), F.percentile_approx("_resid", hi_p, 10000).alias("_hi")
     )
-    staged = staged.join(F.broadcast(cuts), "primary_service_type", "left")
+    homes = homes.join(F.broadcast(cuts), "primary_service_type", "left")
     in_range = (F.col("_resid") >= F.col("_lo")) & (F.col("_resid") <= F.col("_hi"))
     bounds = (
-        staged.where(in_range)
+        homes.where(in_range)
         .groupBy("beds_band")
         .agg(F.min("_ratio").alias("_min_r"), F.max("_ratio").alias("_max_r"))
         .select(
@@ -121,22 +126,23 @@ def winsorise_posts_per_bed(df: DataFrame, posts: str, out: str) -> DataFrame:
             F.greatest("_max_r", F.lit(WINSOR_MAX_RATIO_FLOOR)).alias("_max_r"),
         )
     )
-    staged = staged.join(F.broadcast(bounds), "beds_band", "left")
-    clamped = F.least(F.greatest(F.col("_ratio"), F.col("_min_r")), F.col("_max_r")) * F.col("number_of_beds")
-    return staged.withColumn(out, F.when(ch & F.col("_min_r").isNotNull(), clamped).otherwise(F.col(posts))).drop(
-        "_ratio", "_band_mean", "_resid", "_lo", "_hi", "_min_r", "_max_r"
-    )
+    staged = df.join(F.broadcast(bounds), "beds_band", "left")
+    clamped = F.least(F.greatest(ratio, F.col("_min_r")), F.col("_max_r")) * F.col("number_of_beds")
+    return staged.withColumn(out, F.when(ch & F.col("_min_r").isNotNull(), clamped).otherwise(F.col(posts))).drop("_min_r", "_max_r")
 
 
 def clean_tracker_totals(df: DataFrame) -> DataFrame:
-    """Tracker totals: ratio bounds for care homes, repetition and median rules."""
+    """Tracker totals: ratio bounds for care homes, repetition and median rules.
+
+    Give ``df`` dealt by place over enough partitions, see ``spread``.
+    """
     lo, hi = TRACKER_RATIO_BOUNDS
     ratio = F.try_divide(F.col("tracker_total_employed"), F.col("number_of_beds"))
     bounded = F.when(
         (F.col("care_home") != "Y") | F.col("number_of_beds").isNull() | (F.col("number_of_beds") <= 0) | ratio.between(lo, hi),
         F.col("tracker_total_employed"),
     )
-    staged = spread(df, "location_id").withColumn("_trk", bounded).withColumn(
+    staged = df.withColumn("_trk", bounded).withColumn(
         "_kind", F.when(F.col("care_home") == "Y", "care_home").otherwise("community")
     )
     staged = null_long_repetitions(
@@ -149,10 +155,7 @@ def clean_tracker_totals(df: DataFrame) -> DataFrame:
 
 
 def clean_panel_frames(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    panel = cut_lineage(repaired_panel(spark, base_dir))
-    flagged = cut_lineage(flag_grouped_providers(spark, base_dir, panel))
-    history = dated_history(flagged)
-    flagged = flagged.drop("whole_provider", "posts", "locations")
+    flagged, history = flag_grouped_providers(spark, base_dir)
     staged = flagged.withColumn(
         "_posts_ungrouped", F.when(~F.col("grouped_provider"), F.col("workplace_posts"))
     )
@@ -191,8 +194,7 @@ def clean_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def grouped_provider_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Panel rows with posts nulled where one account reports for a whole provider."""
-    panel = repaired_panel(spark, base_dir)
-    flagged = flag_grouped_providers(spark, base_dir, panel)
+    flagged, _ = flag_grouped_providers(spark, base_dir)
     return flagged.select(
         "location_id",
         "snapshot_date",

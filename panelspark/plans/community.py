@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.operators.timeseries import follow_trend, null_unchanged
 from panelspark.plans.panel import merged_panel_full
 from panelspark.plans.registry import primary_service
-from panelspark.session import spread
+from panelspark.session import cut_lineage, spread
 from panelspark.sources.annual import clean_annual_returns, read_annual_returns
 
 #: Least posts per employed person for a pair of figures to count for the national ratio.
@@ -61,9 +61,13 @@ def combine_workplaces_and_returns(panel: DataFrame) -> DataFrame:
 
 
 def community_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    panel = merged_panel_full(spark, base_dir, ["services"]).where("care_home = 'N'")
-    service = primary_service("_names")
-    staged = panel.withColumn("_names", F.transform("services", lambda s: s["name"])).select("location_id", "snapshot_date", "care_home", service.alias("service"), "workplace_posts")
+    def classify(states: DataFrame) -> DataFrame:
+        names = states.where("care_home = 'N'").withColumn("_names", F.transform("services", lambda s: s["name"]))
+        return names.withColumn("service", primary_service("_names")).drop("_names", "services")
+
+    panel = merged_panel_full(spark, base_dir, ["services"], classify)
+    # The national ratio and the series both read these rows: written once, the panel isn't merged again for each.
+    staged = cut_lineage(panel.select("location_id", "snapshot_date", "care_home", "service", "workplace_posts"))
     return combine_workplaces_and_returns(people_in_returns(spark, base_dir, staged))
 
 

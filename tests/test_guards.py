@@ -49,3 +49,11 @@ def test_posts_per_bed_floor_is_raised_to_three_quarters(spark):
     df = spark.createDataFrame(rows, "location_id string, care_home string, primary_service_type string, number_of_beds int, beds_band string, posts int")
     got = {r.location_id: r.out for r in cleaning.winsorise_posts_per_bed(df, "posts", "out").collect()}
     assert got["h0"] >= 7.5 and got["h1"] == 10
+
+
+def test_bounds_of_posts_per_bed_read_the_homes_once(spark):
+    rows = [(f"h{i}", "Y", "home", 10, "b", p) for i, p in enumerate([8, 10, 10, 12])]
+    df = spark.createDataFrame(rows, "location_id string, care_home string, primary_service_type string, number_of_beds int, beds_band string, posts int")
+    out = cleaning.winsorise_posts_per_bed(df.repartition(2, "location_id"), "posts", "out")
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
+    assert out.count() == 4
